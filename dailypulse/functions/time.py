@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 # Epoch milliseconds that map to years 0001 to 9999; others have no calendar day.
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
@@ -17,7 +16,8 @@ def in_calendar(ms: Column) -> Column:
 
 def local_wall_clock(ms: Column, tz: str = "UTC") -> Column:
     """Wall-clock time (TIMESTAMP_NTZ) in zone ``tz`` of an epoch-ms instant."""
-    utc_ntz = F.timestampadd("MICROSECOND", ms * 1000, _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_ntz = F.timestamp_add("MICROSECOND", ms * 1000, epoch)
     local = utc_ntz if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_ntz)
     return F.when(in_calendar(ms), local)
 

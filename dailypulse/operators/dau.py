@@ -18,7 +18,7 @@ FIRST_ORDERS = {
     "event": ("ts", "partition", "offset"),
     "arrival": ("record_time", "partition", "offset"),
 }
-_ROW = ["uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset"]
+_ROW = ["uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset", "record_time"]
 
 
 def first_launches(valid: DataFrame, order: str = "event") -> DataFrame:
@@ -36,7 +36,7 @@ def first_launches(valid: DataFrame, order: str = "event") -> DataFrame:
     first = valid.groupBy("dt", "mid").agg(F.min_by(row, key).alias("r"))
     return first.select(
         "dt", "mid", "r.uid", "r.ar", "r.ch", "r.vc", "r.hr",
-        F.lit("00").alias("mi"), "r.ts", "r.partition", "r.offset",
+        F.lit("00").alias("mi"), "r.ts", "r.partition", "r.offset", "r.record_time",
     )
 
 

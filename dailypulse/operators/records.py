@@ -77,3 +77,44 @@ def valid_launches(records: DataFrame, tz: str = "UTC", dedup: bool = True) -> D
     parsed = parsed_launch_records(records, tz=tz, dedup=False)
     valid = parsed.filter(F.col("reject").isNull()).drop("reject", "route")
     return valid.dropDuplicates(["partition", "offset"]) if dedup else valid
+
+
+def log_fields(records: DataFrame) -> DataFrame:
+    """Every common field as text and ts in epoch ms, for JSON-object records of both topics."""
+    distinct = distinct_records(records).select("topic", "partition", "offset", "value")
+    doc = F.col(_DOC)
+    parsed = distinct.withColumn(_DOC, logs.parse_doc(F.col("value"))).filter(
+        logs.is_object(F.col("value"), doc)
+    )
+    return parsed.select(
+        "topic", "partition", "offset",
+        *[logs.text_field(doc, f"$.common.{name}").alias(name) for name in logs.COMMON_FIELDS],
+        logs.millis_field(doc).alias("ts"),
+    )
+
+
+def route_records(records: DataFrame) -> DataFrame:
+    """Route of each distinct record, its expected topic and whether it sits elsewhere."""
+    routed = with_route(distinct_records(records).select("topic", "partition", "offset", "value"))
+    expected = logs.topic_for(F.col("route"))
+    return routed.select(
+        "topic", "partition", "offset", "route",
+        expected.alias("expected_topic"),
+        F.coalesce(expected != F.col("topic"), F.lit(False)).alias("misplaced"),
+    )
+
+
+def route_summary(records: DataFrame) -> DataFrame:
+    """Distinct records per topic and validation outcome.
+
+    Parsing and the outcome are computed before the copy-removing shuffle, so
+    the shuffle carries (topic, partition, offset, outcome) only.
+    """
+    parsed = with_log_fields(
+        records.select("topic", "partition", "offset", "value"), fields=("mid",), tz=None
+    )
+    outcomes = parsed.select(
+        "topic", "partition", "offset",
+        logs.outcome(F.col("route"), F.col("mid"), F.col("ts")).alias("outcome"),
+    ).dropDuplicates(["topic", "partition", "offset"])
+    return outcomes.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("records"))
