@@ -35,9 +35,8 @@ def approx_window_devices(valid: DataFrame, days: int = 7, lg_k: int = LG_CONFIG
     """
     sketches = daily_sketches(valid, lg_k)
     fanned = sketches.select(
-        F.date_add(F.to_date("dt"), F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).cast("string").alias("dt"),
-        "sketch",
-    )
+        "dt", "sketch", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("shift")
+    ).select(F.date_add(F.to_date("dt"), F.col("shift")).cast("string").alias("dt"), "sketch")
     merged = fanned.groupBy("dt").agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.join(sketches.select("dt"), "dt", "left_semi").select(
         "dt", F.hll_sketch_estimate("sketch").cast("double").alias(f"devices_{days}d_est")

@@ -7,6 +7,8 @@ Jobs that write return the table read back from what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from dailypulse.schemas import DAILY_COLUMNS, DAU_COLUMNS
 from dailypulse.sources.tables import read_table
 from dailypulse.workspace import new_dir
 
+log = logging.getLogger(__name__)
+
 DAILY_SCHEMA = "mid STRING, uid STRING, ar STRING, ch STRING, vc STRING, dt STRING, hr STRING, mi STRING, ts BIGINT, day STRING"
 
 
@@ -62,23 +66,23 @@ def written_per_day(spark: SparkSession, out: str) -> DataFrame:
 def bulk_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert a fresh batch of daily rows over the existing versions.
 
-    The existing writes are copied into a table root, the batch is written as
-    its own version folder (run after the newest existing run), and the table
-    is resolved from the folders.
+    The batch is written as its own version folder, in a run after the newest
+    existing run, and the table is resolved from the existing versions (read
+    where they are, never copied) plus the new folder.  Rewriting the same
+    version replaces its folder, so a replay changes nothing.
     """
     root = new_dir(spark, "daily_table")
     writes = dau_writes(spark, base_dir)
-    storage.write_base(writes, root)
     run_id = _next_run(writes)
-    batch = activity.dau_rows(spark, base_dir)
-    storage.write_version(batch, root, run_id, 0)
-    return daily_table.resolve(storage.read_versions(spark, root))
+    upsert_batch(spark, root, activity.dau_rows(spark, base_dir), run_id, 0)
+    return daily_table.resolve(writes.unionByName(storage.read_versions(spark, root)))
 
 
 def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, run_id: int, batch_id: int) -> int:
     """Write one batch version into a table root and return its written-row count."""
-    storage.write_version(batch, root, run_id, batch_id)
-    return spark.read.parquet(storage.version_path(root, run_id, batch_id)).count()
+    written = storage.write_version(batch, root, run_id, batch_id)
+    log.info("version run_id=%s batch_id=%s wrote %s rows", run_id, batch_id, written)
+    return written
 
 
 def write_counts(spark: SparkSession, base_dir: str) -> DataFrame:
