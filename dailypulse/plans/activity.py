@@ -15,6 +15,56 @@ from dailypulse.operators import approx, dau, records
 from dailypulse.sources.tables import read_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the valid
+# launches and the reports over them; tests compare the jobs with it.  A launch
+# is a distinct launch-topic record whose body is a JSON object with ``start``
+# an object (or a string holding one), a scalar ``common.mid`` and ``ts`` an
+# integer or a string of digits.
+VALID_LAUNCHES_SQL = r"""
+WITH recs AS (
+  SELECT DISTINCT partition, "offset", value FROM topic_records WHERE topic = 'spark_start_logger'
+), parsed AS (
+  SELECT partition, "offset", value FROM recs
+  WHERE json_valid(value) AND regexp_matches(value, '^\s*\{')
+), typed AS (
+  SELECT partition, "offset",
+         json_type(value, '$.start') AS start_type,
+         json_extract_string(value, '$.start') AS start_text,
+         CASE WHEN json_type(value, '$.common.mid') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+              THEN json_extract_string(value, '$.common.mid') END AS mid,
+         CASE WHEN json_type(value, '$.common.uid') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+              THEN json_extract_string(value, '$.common.uid') END AS uid,
+         json_type(value, '$.ts') AS ts_type,
+         json_extract_string(value, '$.ts') AS ts_text
+  FROM parsed
+), launches AS (
+  SELECT partition, "offset", mid, uid,
+         CASE WHEN ts_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ts_text AS BIGINT)
+              WHEN ts_type = 'VARCHAR' AND regexp_matches(ts_text, '^[0-9]+$') THEN TRY_CAST(ts_text AS BIGINT)
+         END AS ts
+  FROM typed
+  WHERE start_type = 'OBJECT'
+     OR (start_type = 'VARCHAR' AND json_valid(start_text) AND regexp_matches(start_text, '^\s*\{'))
+)
+SELECT partition, "offset", mid, uid, ts,
+       CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999
+            THEN strftime(make_timestamp(ts * 1000), '%Y-%m-%d') END AS dt
+FROM launches
+WHERE mid IS NOT NULL AND ts IS NOT NULL
+"""
+
+DAU_COUNT_SQL = (
+    "WITH valid AS (" + VALID_LAUNCHES_SQL + ") "
+    "SELECT dt, COUNT(DISTINCT mid) AS devices, COUNT(*) AS launches FROM valid GROUP BY dt"
+)
+
+USERS_BY_DAY_SQL = (
+    "WITH valid AS (" + VALID_LAUNCHES_SQL + ") "
+    "SELECT dt, COUNT(DISTINCT uid) AS users, COUNT(DISTINCT mid) AS devices, "
+    "COUNT(*) FILTER (WHERE uid IS NULL) AS anonymous_launches FROM valid GROUP BY dt"
+)
+
+
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")
 

@@ -15,6 +15,75 @@ from dailypulse.sources.topics import read_topic
 from dailypulse.workspace import new_dir
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# table-level consumer reports return; tests compare the jobs with them.
+OFFSET_RANGES_SQL = """
+SELECT topic, partition, MIN("offset") AS from_offset, MAX("offset") + 1 AS until_offset,
+       COUNT(DISTINCT "offset") AS records
+FROM topic_records
+GROUP BY topic, partition
+"""
+
+OFFSET_RESTORE_SQL = """
+SELECT topic, group_id, partition, until_offset, committed_at, batch_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, group_id, partition
+                               ORDER BY committed_at DESC, batch_id DESC, until_offset DESC) AS rn
+  FROM offset_ledger
+)
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH committed AS (""" + OFFSET_RESTORE_SQL + """),
+offsets AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records),
+ends AS (SELECT topic, partition, MAX("offset") + 1 AS end_offset FROM offsets GROUP BY topic, partition)
+SELECT c.group_id, c.topic, c.partition, c.until_offset AS committed_until, e.end_offset,
+       e.end_offset - c.until_offset AS offset_lag,
+       (SELECT COUNT(*) FROM offsets o
+        WHERE o.topic = c.topic AND o.partition = c.partition AND o."offset" >= c.until_offset) AS records_behind
+FROM committed c LEFT JOIN ends e ON e.topic = c.topic AND e.partition = c.partition
+"""
+
+OFFSET_GAP_AUDIT_SQL = """
+SELECT topic, partition, prev + 1 AS gap_from, "offset" AS gap_until, "offset" - prev - 1 AS missing
+FROM (
+  SELECT topic, partition, "offset",
+         lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev
+  FROM (SELECT DISTINCT topic, partition, "offset" FROM topic_records)
+)
+WHERE "offset" > prev + 1
+"""
+
+LEDGER_AUDIT_SQL = """
+SELECT topic, group_id, partition, committed_at, batch_id, from_offset, until_offset, prev_until, kind
+FROM (
+  SELECT *,
+         CASE WHEN until_offset < from_offset THEN 'inverted'
+              WHEN from_offset < prev_until THEN 'rewind'
+              WHEN from_offset > prev_until THEN 'skip' END AS kind
+  FROM (
+    SELECT *, lag(until_offset) OVER (PARTITION BY topic, group_id, partition
+                                      ORDER BY committed_at, batch_id, from_offset, until_offset) AS prev_until
+    FROM (SELECT DISTINCT * FROM offset_ledger)
+  )
+)
+WHERE kind IS NOT NULL
+"""
+
+DUPLICATE_RECORDS_SQL = """
+SELECT topic, value, copies, partition AS first_partition, "offset" AS first_offset
+FROM (
+  SELECT topic, value, partition, "offset",
+         COUNT(*) OVER (PARTITION BY topic, value) AS copies,
+         row_number() OVER (PARTITION BY topic, value ORDER BY partition, "offset") AS rn
+  FROM (SELECT DISTINCT topic, partition, "offset", value FROM topic_records)
+  WHERE value IS NOT NULL
+)
+WHERE rn = 1 AND copies >= 2
+"""
+
+
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "offset_ledger")
 
