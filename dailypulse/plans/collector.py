@@ -24,12 +24,12 @@ def log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landing(spark, table_path(base_dir, "app_logs"))
 
 
-def archive(bodies: DataFrame, path: str) -> None:
-    """Append every non-null body verbatim, partitioned by UTC arrival day."""
+def archive(bodies: DataFrame, path: str, mode: str = "append") -> None:
+    """Write every non-null body verbatim, partitioned by UTC arrival day."""
     out = bodies.filter(F.col("value").isNotNull()).select(
         time.utc_day_of_timestamp(F.col("received_at")).alias("arrival_day"), "value"
     )
-    out.write.mode("append").partitionBy("arrival_day").parquet(path)
+    out.write.mode(mode).partitionBy("arrival_day").parquet(path)
 
 
 def routed(bodies: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ def routed(bodies: DataFrame) -> DataFrame:
     return out.withColumn("topic", logs.topic_for(F.col("route")))
 
 
-def publish(routed_bodies: DataFrame, path: str) -> None:
+def publish(routed_bodies: DataFrame, path: str, mode: str = "append") -> None:
     """One write: launches and events to their topic folders, the rest to quarantine."""
     sink = F.coalesce(F.col("topic"), F.lit(QUARANTINE))
     routed_bodies.select(
         "received_at", "value", "route", sink.alias("sink")
-    ).write.mode("append").partitionBy("sink").parquet(path)
+    ).write.mode(mode).partitionBy("sink").parquet(path)
 
 
 def log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
