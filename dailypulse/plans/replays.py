@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.operators import replay
+from dailypulse.operators import expiry, replay
 from dailypulse.plans import activity
+from dailypulse.workspace import new_dir
 
 FIVE_SECONDS_MS = 5_000
 
@@ -69,3 +70,16 @@ def stream_offset_ledger(spark: SparkSession, base_dir: str, slice_ms: int = rep
     return replay.slice_offset_ranges(replay.with_slice(launches_topic, slice_ms), slice_ms)
 
 
+
+
+def dau_wallclock_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launches a per-day seen set with a 24-hour wall-clock lifetime would emit.
+
+    The valid launches are written once to the work folder, so the epoch loop
+    scans a small typed table instead of re-parsing the topic on every pass.
+    """
+    path = new_dir(spark, "wallclock_launches")
+    activity.launches(spark, base_dir).select(
+        "dt", "mid", "uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset", "record_time"
+    ).write.parquet(path)
+    return expiry.expiring_first_arrivals(spark, spark.read.parquet(path))
