@@ -130,10 +130,10 @@ def dau_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_table.reconcile(dau_writes(spark, base_dir), activity.dau_rows(spark, base_dir))
 
 
-def dau_reference_collection(spark: SparkSession, base_dir: str) -> DataFrame:
+def dau_processing_day_collections(spark: SparkSession, base_dir: str) -> DataFrame:
     """First launches filed under their processing day with mid as the only id."""
-    out = new_dir(spark, "reference_collections")
-    filed = daily_table.reference_filing(activity.first_launches(spark, base_dir))
+    out = new_dir(spark, "processing_day_collections")
+    filed = daily_table.file_by_arrival_day(activity.first_launches(spark, base_dir))
     storage.write_by_day(filed, out)
     return storage.read_by_day(spark, out, DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
