@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailypulse import LAUNCH_TOPIC
@@ -67,6 +67,26 @@ def parsed_launch_records(records: DataFrame, tz: str = "UTC", dedup: bool = Tru
     return parsed.dropDuplicates(["partition", "offset"]) if dedup else parsed
 
 
+def keep_where(df: DataFrame, condition: Column, drop: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, without the ``drop`` columns.
+
+    A plain filter on columns derived from a parsed body would be pushed below
+    the projection that parses it, with the parse inlined into every branch of
+    the predicate, so each body would be parsed many times.  A generator is a
+    barrier to that pushdown: each row becomes an array of zero or one struct,
+    ``inline`` expands it, and the body is parsed once.
+    """
+    kept = [c for c in df.columns if c not in drop]
+    row = F.struct(*[F.col(c) for c in kept])
+    one = F.filter(F.array(F.struct(row.alias("r"), condition.alias("k"))), lambda x: x["k"])
+    return df.select(F.inline(F.transform(one, lambda x: x["r"])))
+
+
+def keep_valid(parsed: DataFrame) -> DataFrame:
+    """Parsed records that can yield a daily-active row, without ``reject`` and ``route``."""
+    return keep_where(parsed, F.col("reject").isNull(), drop=("reject", "route"))
+
+
 def valid_launches(records: DataFrame, tz: str = "UTC", dedup: bool = True) -> DataFrame:
     """Launch-topic records that can yield a daily-active row.
 
@@ -74,8 +94,7 @@ def valid_launches(records: DataFrame, tz: str = "UTC", dedup: bool = True) -> D
     With ``dedup=False`` exact copies survive; callers whose aggregate ignores
     copies (min, max, min_by over the record address) skip that shuffle.
     """
-    parsed = parsed_launch_records(records, tz=tz, dedup=False)
-    valid = parsed.filter(F.col("reject").isNull()).drop("reject", "route")
+    valid = keep_valid(parsed_launch_records(records, tz=tz, dedup=False))
     return valid.dropDuplicates(["partition", "offset"]) if dedup else valid
 
 

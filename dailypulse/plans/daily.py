@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dailypulse import storage
 from dailypulse.functions import labels, logs
-from dailypulse.operators import daily_table, dau
+from dailypulse.operators import daily_table, dau, records
 from dailypulse.plans import activity
 from dailypulse.schemas import DAILY_COLUMNS, DAU_COLUMNS
 from dailypulse.sources.tables import read_table
@@ -43,13 +43,13 @@ def dau_batch(spark: SparkSession, base_dir: str, out: str | None = None) -> Dat
     from pyspark.sql import Observation
 
     out = out or new_dir(spark, "dau_batch")
-    parsed = activity.records.parsed_launch_records(activity.topic_records(spark, base_dir), dedup=False)
-    parsed.filter(F.col("reject").isin("missing_mid", "bad_ts")).dropDuplicates(
+    parsed = records.parsed_launch_records(activity.topic_records(spark, base_dir), dedup=False)
+    records.keep_where(parsed, F.col("reject").isin("missing_mid", "bad_ts")).dropDuplicates(
         ["partition", "offset"]
     ).select("partition", "offset", "record_time", "reject").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
-    valid = parsed.filter(F.col("reject").isNull()).drop("reject", "route")
+    valid = records.keep_valid(parsed)
     rows = dau.as_daily_rows(dau.first_launches(valid))
     seen = Observation("dau_batch_written")
     storage.write_by_day(rows.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/daily")
@@ -143,11 +143,9 @@ def late_launch_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The recovered rows are written as a new version of the daily table.
     """
-    from dailypulse.operators import records
-
     bodies = read_table(spark, base_dir, "app_logs")
     parsed = records.with_log_fields(bodies, fields=logs.DAU_FIELDS)
-    valid = parsed.filter(F.col("reject").isNull())
+    valid = records.keep_valid(parsed)
     row = F.struct(*[F.col(c) for c in ["uid", "ar", "ch", "vc", "hr", "ts"]])
     first = valid.groupBy("dt", "mid").agg(
         F.min_by(row, F.struct("ts", "received_at", "value")).alias("r")
