@@ -102,14 +102,13 @@ def log_fields(records: DataFrame) -> DataFrame:
     """Every common field as text and ts in epoch ms, for JSON-object records of both topics."""
     distinct = distinct_records(records).select("topic", "partition", "offset", "value")
     doc = F.col(_DOC)
-    parsed = distinct.withColumn(_DOC, logs.parse_doc(F.col("value"))).filter(
-        logs.is_object(F.col("value"), doc)
-    )
-    return parsed.select(
+    parsed = distinct.withColumn(_DOC, logs.parse_doc(F.col("value"))).select(
         "topic", "partition", "offset",
+        logs.is_object(F.col("value"), doc).alias("__object"),
         *[logs.text_field(doc, f"$.common.{name}").alias(name) for name in logs.COMMON_FIELDS],
         logs.millis_field(doc).alias("ts"),
     )
+    return keep_where(parsed, F.col("__object"), drop=("__object",))
 
 
 def route_records(records: DataFrame) -> DataFrame:
