@@ -22,23 +22,30 @@ from dailypulse.sources.tables import read_table
 # integer or a string of digits.
 VALID_LAUNCHES_SQL = r"""
 WITH recs AS (
-  SELECT DISTINCT partition, "offset", value FROM topic_records WHERE topic = 'spark_start_logger'
+  SELECT DISTINCT partition, "offset", record_time, value
+  FROM topic_records WHERE topic = 'spark_start_logger'
 ), parsed AS (
-  SELECT partition, "offset", value FROM recs
+  SELECT partition, "offset", record_time, value FROM recs
   WHERE json_valid(value) AND regexp_matches(value, '^\s*\{')
 ), typed AS (
-  SELECT partition, "offset",
+  SELECT partition, "offset", record_time,
          json_type(value, '$.start') AS start_type,
          json_extract_string(value, '$.start') AS start_text,
          CASE WHEN json_type(value, '$.common.mid') NOT IN ('OBJECT', 'ARRAY', 'NULL')
               THEN json_extract_string(value, '$.common.mid') END AS mid,
          CASE WHEN json_type(value, '$.common.uid') NOT IN ('OBJECT', 'ARRAY', 'NULL')
               THEN json_extract_string(value, '$.common.uid') END AS uid,
+         CASE WHEN json_type(value, '$.common.ar') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+              THEN json_extract_string(value, '$.common.ar') END AS ar,
+         CASE WHEN json_type(value, '$.common.ch') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+              THEN json_extract_string(value, '$.common.ch') END AS ch,
+         CASE WHEN json_type(value, '$.common.vc') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+              THEN json_extract_string(value, '$.common.vc') END AS vc,
          json_type(value, '$.ts') AS ts_type,
          json_extract_string(value, '$.ts') AS ts_text
   FROM parsed
 ), launches AS (
-  SELECT partition, "offset", mid, uid,
+  SELECT partition, "offset", record_time, mid, uid, ar, ch, vc,
          CASE WHEN ts_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ts_text AS BIGINT)
               WHEN ts_type = 'VARCHAR' AND regexp_matches(ts_text, '^[0-9]+$') THEN TRY_CAST(ts_text AS BIGINT)
          END AS ts
@@ -46,24 +53,111 @@ WITH recs AS (
   WHERE start_type = 'OBJECT'
      OR (start_type = 'VARCHAR' AND json_valid(start_text) AND regexp_matches(start_text, '^\s*\{'))
 )
-SELECT partition, "offset", mid, uid, ts,
+SELECT partition, "offset", record_time, mid, uid, ar, ch, vc, ts,
        CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999
-            THEN strftime(make_timestamp(ts * 1000), '%Y-%m-%d') END AS dt
+            THEN strftime(make_timestamp(ts * 1000), '%Y-%m-%d') END AS dt,
+       CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999
+            THEN strftime(make_timestamp(ts * 1000), '%H') END AS hr
 FROM launches
 WHERE mid IS NOT NULL AND ts IS NOT NULL
 """
 
-DAU_COUNT_SQL = (
-    "WITH valid AS (" + VALID_LAUNCHES_SQL + ") "
+
+def _over_valid(select: str) -> str:
+    return "WITH valid AS (" + VALID_LAUNCHES_SQL + ") " + select
+
+
+DAU_COUNT_SQL = _over_valid(
     "SELECT dt, COUNT(DISTINCT mid) AS devices, COUNT(*) AS launches FROM valid GROUP BY dt"
 )
 
-USERS_BY_DAY_SQL = (
-    "WITH valid AS (" + VALID_LAUNCHES_SQL + ") "
+USERS_BY_DAY_SQL = _over_valid(
     "SELECT dt, COUNT(DISTINCT uid) AS users, COUNT(DISTINCT mid) AS devices, "
     "COUNT(*) FILTER (WHERE uid IS NULL) AS anonymous_launches FROM valid GROUP BY dt"
 )
 
+DAU_FIRST_LAUNCH_SQL = _over_valid("""
+SELECT dt, mid, uid, ar, ch, vc, hr, ts, partition, "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, partition, "offset") AS rn FROM valid)
+WHERE rn = 1
+""")
+
+
+def _dau_by_sql(dim: str) -> str:
+    return _over_valid(f"""
+SELECT dt, {dim}, COUNT(*) AS devices
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, partition, "offset") AS rn FROM valid)
+WHERE rn = 1
+GROUP BY dt, {dim}
+""")
+
+
+DAU_BY_HOUR_SQL = _dau_by_sql("hr")
+DAU_BY_AREA_SQL = _dau_by_sql("ar")
+DAU_BY_CHANNEL_SQL = _dau_by_sql("ch")
+DAU_BY_VERSION_SQL = _dau_by_sql("vc")
+
+NEW_DEVICES_BY_DAY_SQL = _over_valid("""
+SELECT f.dt, COUNT(*) AS new_devices, ANY_VALUE(d.devices) AS devices
+FROM (SELECT mid, MIN(dt) AS dt FROM valid GROUP BY mid) f
+JOIN (SELECT dt, COUNT(DISTINCT mid) AS devices FROM valid GROUP BY dt) d ON d.dt = f.dt
+GROUP BY f.dt
+""")
+
+DEVICE_ACTIVE_DAYS_SQL = _over_valid("""
+SELECT mid, COUNT(DISTINCT dt) AS active_days, MIN(dt) AS first_dt, MAX(dt) AS last_dt,
+       COUNT(*) AS launches
+FROM valid GROUP BY mid
+""")
+
+ROLLING_ACTIVE_DEVICES_SQL = _over_valid("""
+SELECT d.dt,
+       (SELECT COUNT(DISTINCT mid) FROM valid v WHERE v.dt = d.dt) AS devices_1d,
+       (SELECT COUNT(DISTINCT mid) FROM valid v
+        WHERE CAST(v.dt AS DATE) BETWEEN CAST(d.dt AS DATE) - 6 AND CAST(d.dt AS DATE)) AS devices_7d
+FROM (SELECT DISTINCT dt FROM valid WHERE dt IS NOT NULL) d
+""")
+
+NEXT_DAY_RETENTION_SQL = _over_valid("""
+SELECT t.dt, COUNT(*) AS devices, COUNT(n.mid) AS retained, COUNT(n.mid) / COUNT(*) AS rate
+FROM (SELECT DISTINCT dt, mid FROM valid) t
+LEFT JOIN (SELECT DISTINCT dt, mid FROM valid) n
+  ON n.mid = t.mid AND CAST(n.dt AS DATE) = CAST(t.dt AS DATE) + 1
+GROUP BY t.dt
+""")
+
+DAU_DAY_OVER_DAY_SQL = _over_valid("""
+SELECT d.dt, d.devices, p.devices AS prev_devices, d.devices - p.devices AS change
+FROM (SELECT dt, COUNT(DISTINCT mid) AS devices FROM valid GROUP BY dt) d
+LEFT JOIN (SELECT dt, COUNT(DISTINCT mid) AS devices FROM valid GROUP BY dt) p
+  ON CAST(p.dt AS DATE) = CAST(d.dt AS DATE) - 1
+""")
+
+LAUNCH_FREQUENCY_SQL = _over_valid("""
+SELECT dt, mid, COUNT(*) AS launches, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM valid GROUP BY dt, mid
+""")
+
+TOP_DEVICES_SQL = _over_valid("""
+SELECT dt, rank, mid, launches
+FROM (
+  SELECT dt, mid, COUNT(*) AS launches,
+         row_number() OVER (PARTITION BY dt ORDER BY COUNT(*) DESC, mid) AS rank
+  FROM valid GROUP BY dt, mid
+)
+WHERE rank <= 10
+""")
+
+USER_DEVICES_SQL = _over_valid("""
+SELECT uid, COUNT(DISTINCT mid) AS devices, COUNT(DISTINCT dt) AS active_days, COUNT(*) AS launches
+FROM valid WHERE uid IS NOT NULL GROUP BY uid
+""")
+
+CLOCK_AHEAD_LAUNCHES_SQL = _over_valid("""
+SELECT partition, "offset", mid, ts, ts - epoch_ms(record_time) AS ahead_ms
+FROM valid WHERE ts > epoch_ms(record_time)
+""")
+
 
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")

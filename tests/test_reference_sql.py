@@ -23,6 +23,22 @@ CASES = [
      ["topic", "value", "copies", "first_partition", "first_offset"]),
     (activity.dau_count, activity.DAU_COUNT_SQL, ["dt", "devices", "launches"]),
     (activity.users_by_day, activity.USERS_BY_DAY_SQL, ["dt", "users", "devices", "anonymous_launches"]),
+    (activity.dau_first_launch, activity.DAU_FIRST_LAUNCH_SQL,
+     ["dt", "mid", "uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset"]),
+    (activity.dau_by_hour, activity.DAU_BY_HOUR_SQL, ["dt", "hr", "devices"]),
+    (activity.dau_by_area, activity.DAU_BY_AREA_SQL, ["dt", "ar", "devices"]),
+    (activity.dau_by_channel, activity.DAU_BY_CHANNEL_SQL, ["dt", "ch", "devices"]),
+    (activity.dau_by_version, activity.DAU_BY_VERSION_SQL, ["dt", "vc", "devices"]),
+    (activity.new_devices_by_day, activity.NEW_DEVICES_BY_DAY_SQL, ["dt", "new_devices", "devices"]),
+    (activity.device_active_days, activity.DEVICE_ACTIVE_DAYS_SQL,
+     ["mid", "active_days", "first_dt", "last_dt", "launches"]),
+    (activity.rolling_active_devices, activity.ROLLING_ACTIVE_DEVICES_SQL, ["dt", "devices_1d", "devices_7d"]),
+    (activity.next_day_retention, activity.NEXT_DAY_RETENTION_SQL, ["dt", "devices", "retained", "rate"]),
+    (activity.dau_day_over_day, activity.DAU_DAY_OVER_DAY_SQL, ["dt", "devices", "prev_devices", "change"]),
+    (activity.launch_frequency, activity.LAUNCH_FREQUENCY_SQL, ["dt", "mid", "launches", "first_ts", "last_ts"]),
+    (activity.top_devices, activity.TOP_DEVICES_SQL, ["dt", "rank", "mid", "launches"]),
+    (activity.user_devices, activity.USER_DEVICES_SQL, ["uid", "devices", "active_days", "launches"]),
+    (activity.clock_ahead_launches, activity.CLOCK_AHEAD_LAUNCHES_SQL, ["partition", "offset", "mid", "ts", "ahead_ms"]),
 ]
 
 
