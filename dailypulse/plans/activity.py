@@ -77,7 +77,7 @@ USERS_BY_DAY_SQL = _over_valid(
 )
 
 DAU_FIRST_LAUNCH_SQL = _over_valid("""
-SELECT dt, mid, uid, ar, ch, vc, hr, ts, partition, "offset"
+SELECT dt, mid, uid, ar, ch, vc, hr, '00' AS mi, ts, partition, "offset"
 FROM (SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, partition, "offset") AS rn FROM valid)
 WHERE rn = 1
 """)
@@ -154,7 +154,7 @@ FROM valid WHERE uid IS NOT NULL GROUP BY uid
 """)
 
 CLOCK_AHEAD_LAUNCHES_SQL = _over_valid("""
-SELECT partition, "offset", mid, ts, ts - epoch_ms(record_time) AS ahead_ms
+SELECT partition, "offset", mid, ts, record_time, ts - epoch_ms(record_time) AS ahead_ms
 FROM valid WHERE ts > epoch_ms(record_time)
 """)
 
