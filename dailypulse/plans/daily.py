@@ -25,6 +25,45 @@ log = logging.getLogger(__name__)
 DAILY_SCHEMA = "mid STRING, uid STRING, ar STRING, ch STRING, vc STRING, dt STRING, hr STRING, mi STRING, ts BIGINT, day STRING"
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the daily-table
+# reports; tests compare the jobs with it.  The newest row of a key has the
+# largest (run_id, batch_id, write_seq).
+DAU_TABLE_AUDIT_SQL = """
+SELECT day, SUM(n) AS rows, COUNT(*) AS keys, COUNT(*) FILTER (WHERE n >= 2) AS rewritten,
+       SUM(misfiled) AS misfiled, SUM(anonymous) AS anonymous
+FROM (
+  SELECT day, mid, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE dt IS DISTINCT FROM day) AS misfiled,
+         COUNT(*) FILTER (WHERE uid IS NULL) AS anonymous
+  FROM dau_writes GROUP BY day, mid
+)
+GROUP BY day
+"""
+
+WRITE_COUNTS_SQL = """
+SELECT run_id, batch_id, day, 'spark_dau_info_' || day AS collection, COUNT(*) AS rows
+FROM dau_writes GROUP BY run_id, batch_id, day
+"""
+
+DAU_COMPACT_SQL = """
+SELECT day, mid, uid, ar, ch, vc, dt, hr, mi, ts
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY day, mid ORDER BY run_id DESC, batch_id DESC, write_seq DESC) AS rn
+  FROM dau_writes
+)
+WHERE rn = 1
+"""
+
+DAU_INCREMENTAL_SQL = (
+    "WITH valid AS (" + activity.VALID_LAUNCHES_SQL + ") "
+    """
+SELECT dt AS day, mid, uid, ar, ch, vc, dt, hr, '00' AS mi, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, partition, "offset") AS rn FROM valid) f
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dau_writes w WHERE w.day = f.dt AND w.mid = f.mid)
+"""
+)
+
+
 def dau_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "dau_writes")
 

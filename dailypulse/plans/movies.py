@@ -17,6 +17,35 @@ EXAMPLE_HIGHLIGHT_QUERY = "RIVER moon"
 EXAMPLE_CONDITION = "doubanScore >= 8.0 AND size(actorList) >= 1"
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the searches
+# that need no tokenizer; tests compare the jobs with it.  Score order is
+# ascending with missing scores last, then _id.
+SEARCH_SORT_SQL = """
+SELECT row_number() OVER (ORDER BY doubanScore ASC NULLS LAST, _id) - 1 AS pos, _id, doubanScore
+FROM movies
+"""
+
+SEARCH_PAGE_SQL = """
+SELECT pos, _id, name, doubanScore
+FROM (SELECT row_number() OVER (ORDER BY doubanScore ASC NULLS LAST, _id) - 1 AS pos, _id, name, doubanScore
+      FROM movies)
+WHERE pos < 10
+"""
+
+DOC_GET_SQL = """
+SELECT _id, id, name, doubanScore, actorList FROM movies WHERE _id IN (SELECT _id FROM movie_puts)
+"""
+
+SEARCH_TERM_SQL = """
+SELECT _id, name FROM movies
+WHERE _id IN (
+  SELECT c._id
+  FROM (SELECT _id, UNNEST(actorList) AS a FROM movies) c
+  JOIN search_requests r ON struct_extract(c.a, 'name') = r.term
+)
+"""
+
+
 def movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movies")
 

@@ -6,9 +6,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from dailypulse.plans import activity, topics
+from dailypulse.plans import activity, daily, movies, topics
 
-TABLES = ["topic_records", "offset_ledger", "app_logs"]
+TABLES = ["topic_records", "offset_ledger", "app_logs", "dau_writes", "movies", "movie_puts", "search_requests"]
 
 # (job, reference SQL, columns compared)
 CASES = [
@@ -38,6 +38,14 @@ CASES = [
     (activity.launch_frequency, activity.LAUNCH_FREQUENCY_SQL, ["dt", "mid", "launches", "first_ts", "last_ts"]),
     (activity.top_devices, activity.TOP_DEVICES_SQL, ["dt", "rank", "mid", "launches"]),
     (activity.user_devices, activity.USER_DEVICES_SQL, ["uid", "devices", "active_days", "launches"]),
+    (daily.dau_table_audit, daily.DAU_TABLE_AUDIT_SQL, ["day", "rows", "keys", "rewritten", "misfiled", "anonymous"]),
+    (daily.write_counts, daily.WRITE_COUNTS_SQL, ["run_id", "batch_id", "day", "collection", "rows"]),
+    (daily.dau_compact, daily.DAU_COMPACT_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (daily.dau_incremental, daily.DAU_INCREMENTAL_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (movies.search_sort, movies.SEARCH_SORT_SQL, ["pos", "_id", "doubanScore"]),
+    (movies.search_page, movies.SEARCH_PAGE_SQL, ["pos", "_id", "name", "doubanScore"]),
+    (movies.doc_get, movies.DOC_GET_SQL, ["_id", "id", "name", "doubanScore"]),
+    (movies.search_term, movies.SEARCH_TERM_SQL, ["_id", "name"]),
     (activity.clock_ahead_launches, activity.CLOCK_AHEAD_LAUNCHES_SQL, ["partition", "offset", "mid", "ts", "ahead_ms"]),
 ]
 
