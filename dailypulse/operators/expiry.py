@@ -10,10 +10,11 @@ record.  Within an epoch a device is emitted on its first arrival.
 Epoch boundaries are found with a short loop of distributed aggregates: each
 pass finds, for every day at once, the second record of the current epoch and
 the first record at or after its expiry.  The loop runs once per epoch (about
-one per day of arrival span, not per record), and each pass broadcasts only one
-row per day.  Records are then assigned to epochs with a broadcast range join
-and the first arrival per (dt, epoch, mid) is a partial aggregate, so no day is
-ever gathered into one task.
+one per day of arrival span, not per record), and each pass joins the
+records with one row per day, broadcast after a size check.  Records are then
+assigned to epochs with a range join against the epoch table, and the first
+arrival per (dt, epoch, mid) is a partial aggregate, so no day is ever gathered
+into one task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailypulse.operators.joins import join_small
+
 TTL_MS = 24 * 3_600_000
 _ARRIVAL = ["record_time", "partition", "offset"]
 
@@ -44,7 +47,7 @@ def epoch_starts(spark: SparkSession, arrivals: DataFrame, ttl_ms: int = TTL_MS)
     while frontier:
         open_days = spark.createDataFrame(frontier, schema)
         second = (
-            arrivals.join(F.broadcast(open_days), "dt")
+            join_small(arrivals, open_days, "dt")
             .filter(k > F.col("start"))
             .groupBy("dt", "epoch")
             .agg(F.min(k).alias("second"))
@@ -52,7 +55,7 @@ def epoch_starts(spark: SparkSession, arrivals: DataFrame, ttl_ms: int = TTL_MS)
                     (F.unix_micros(F.col("second.record_time")) + ttl_ms * 1000).alias("expire_us"))
         )
         following = (
-            arrivals.join(F.broadcast(second), "dt")
+            join_small(arrivals, second, "dt")
             .filter(F.unix_micros("record_time") >= F.col("expire_us"))
             .groupBy("dt", "epoch")
             .agg(F.min(k).alias("start"))
@@ -75,7 +78,7 @@ def expiring_first_arrivals(spark: SparkSession, valid: DataFrame, ttl_ms: int =
         ["dt", "epoch"], "left",
     )
     in_epoch = (k >= F.col("start")) & (F.col("next_start").isNull() | (k < F.col("next_start")))
-    assigned = valid.join(F.broadcast(bounds), "dt").filter(in_epoch)
+    assigned = join_small(valid, bounds, "dt").filter(in_epoch)
     row = F.struct("uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset", "record_time")
     first = assigned.groupBy("dt", "epoch", "mid").agg(F.min_by(row, k).alias("r"))
     return first.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailypulse.operators.joins import join_small
 from dailypulse.operators.ranking import with_previous
 
 LEDGER_KEY = ["topic", "group_id", "partition"]
@@ -60,9 +61,9 @@ def ranges(records: DataFrame, keys: tuple[str, ...] = ("topic", "partition")) -
 def read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or past their partition's start offset; partitions without a
     start are read from their first offset.  ``starts`` has one row per topic
-    partition, so broadcasting it is bounded by the partition count."""
+    partition and is broadcast after a size check."""
     return (
-        records.join(F.broadcast(starts), "partition", "left")
+        join_small(records, starts, "partition", "left")
         .filter(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
         .drop("start_offset")
     )
@@ -80,7 +81,7 @@ def batch_commit(
         F.min("offset").alias("first"), F.max("offset").alias("last")
     )
     past = read_from(records, starts).groupBy("partition").agg(F.max("offset").alias("max_past"))
-    joined = per_partition.join(F.broadcast(starts), "partition", "left").join(past, "partition", "left")
+    joined = join_small(per_partition, starts, "partition", "left").join(past, "partition", "left")
     start = F.coalesce("start_offset", "first")
     return joined.select(
         F.lit(topic).alias("topic"),
@@ -100,7 +101,7 @@ def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
     offsets = records.select("topic", "partition", "offset").distinct()
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     behind = (
-        offsets.join(F.broadcast(committed), ["topic", "partition"])
+        join_small(offsets, committed, ["topic", "partition"])
         .filter(F.col("offset") >= F.col("committed_until"))
         .groupBy(*LEDGER_KEY)
         .agg(F.count(F.lit(1)).alias("records_behind"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypulse.functions import time
+from dailypulse.operators.joins import join_small
 
 HOUR_MS = 3_600_000
 LATENESS_MS = 26 * HOUR_MS
@@ -72,11 +73,12 @@ def watermarks(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
 def mark_late(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """Add ``watermark`` and ``late`` (ts strictly below the slice's watermark).
 
-    The watermark table has one row per slice, so broadcasting it is bounded
-    by the length of the replayed period, not by the data volume.
+    The watermark table has one row per slice, so its size follows the length
+    of the replayed period, not the data volume; it is broadcast after a size
+    check.
     """
     marks = watermarks(valid, lateness_ms)
-    return valid.join(F.broadcast(marks), "slice").withColumn(
+    return join_small(valid, marks, "slice").withColumn(
         "late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False))
     )
 

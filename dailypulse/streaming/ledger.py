@@ -32,8 +32,8 @@ log = logging.getLogger(__name__)
 def resumed(raw: DataFrame, ledger: DataFrame, group_id: str = DAU_GROUP) -> DataFrame:
     """Parsed launch records at or past the group's restored offsets.
 
-    The restored starts hold one row per topic partition, so broadcasting them
-    into the stream-static join is bounded by the partition count.
+    The restored starts hold one row per topic partition; they join the stream
+    as its static side, broadcast after a size check.
     """
     starts = offsets.restore_for(ledger, LAUNCH_TOPIC, group_id)
     return offsets.read_from(parsed_launches(raw), starts)
