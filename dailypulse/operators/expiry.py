@@ -11,7 +11,7 @@ Epoch boundaries are found with a short loop of distributed aggregates: each
 pass finds, for every day at once, the second record of the current epoch and
 the first record at or after its expiry.  The loop runs once per epoch (about
 one per day of arrival span, not per record), and each pass joins the
-records with one row per day, broadcast after a size check.  Records are then
+records with one row per open day, broadcast while that count is small.  Records are then
 assigned to epochs with a range join against the epoch table, and the first
 arrival per (dt, epoch, mid) is a partial aggregate, so no day is ever gathered
 into one task.
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.operators.joins import join_small
+from dailypulse.operators.joins import join_bounded
 
 TTL_MS = 24 * 3_600_000
 _ARRIVAL = ["record_time", "partition", "offset"]
@@ -47,7 +47,7 @@ def epoch_starts(spark: SparkSession, arrivals: DataFrame, ttl_ms: int = TTL_MS)
     while frontier:
         open_days = spark.createDataFrame(frontier, schema)
         second = (
-            join_small(arrivals, open_days, "dt")
+            join_bounded(arrivals, open_days, "dt", len(frontier))
             .filter(k > F.col("start"))
             .groupBy("dt", "epoch")
             .agg(F.min(k).alias("second"))
@@ -55,7 +55,7 @@ def epoch_starts(spark: SparkSession, arrivals: DataFrame, ttl_ms: int = TTL_MS)
                     (F.unix_micros(F.col("second.record_time")) + ttl_ms * 1000).alias("expire_us"))
         )
         following = (
-            join_small(arrivals, second, "dt")
+            join_bounded(arrivals, second, "dt", len(frontier))
             .filter(F.unix_micros("record_time") >= F.col("expire_us"))
             .groupBy("dt", "epoch")
             .agg(F.min(k).alias("start"))
@@ -73,12 +73,13 @@ def expiring_first_arrivals(spark: SparkSession, valid: DataFrame, ttl_ms: int =
     """
     k = _key()
     starts = epoch_starts(spark, valid.select("dt", *_ARRIVAL), ttl_ms)
+    bounds_rows = starts.count()
     bounds = starts.join(
         starts.select("dt", (F.col("epoch") - 1).alias("epoch"), F.col("start").alias("next_start")),
         ["dt", "epoch"], "left",
     )
     in_epoch = (k >= F.col("start")) & (F.col("next_start").isNull() | (k < F.col("next_start")))
-    assigned = join_small(valid, bounds, "dt").filter(in_epoch)
+    assigned = join_bounded(valid, bounds, "dt", bounds_rows).filter(in_epoch)
     row = F.struct("uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset", "record_time")
     first = assigned.groupBy("dt", "epoch", "mid").agg(F.min_by(row, k).alias("r"))
     return first.select(

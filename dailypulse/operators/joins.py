@@ -23,3 +23,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """
     side = F.broadcast(small) if is_small(small, max_rows) else small
     return big.join(side, on, how)
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on, rows_at_most: int, how: str = "inner",
+                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Like ``join_small`` when the caller already knows a bound on ``small``'s rows."""
+    side = F.broadcast(small) if rows_at_most <= max_rows else small
+    return big.join(side, on, how)
