@@ -63,6 +63,55 @@ WHERE mid IS NOT NULL AND ts IS NOT NULL
 """
 
 
+# Route of one body in DuckDB: malformed unless one JSON object; launch when
+# start is an object or a string holding one; event when start is absent or
+# null; bad_start otherwise.
+ROUTE_SQL_EXPR = r"""
+CASE
+  WHEN value IS NULL OR NOT json_valid(value) OR NOT regexp_matches(value, '^\s*\{') THEN 'malformed'
+  WHEN json_type(value, '$.start') IS NULL OR json_type(value, '$.start') = 'NULL' THEN 'event'
+  WHEN json_type(value, '$.start') = 'OBJECT' THEN 'launch'
+  WHEN json_type(value, '$.start') = 'VARCHAR'
+       AND json_valid(json_extract_string(value, '$.start'))
+       AND regexp_matches(json_extract_string(value, '$.start'), '^\s*\{') THEN 'launch'
+  ELSE 'bad_start'
+END"""
+
+LOG_ROUTE_SQL = """
+SELECT topic, partition, "offset", route, expected_topic,
+       COALESCE(expected_topic <> topic, false) AS misplaced
+FROM (
+  SELECT topic, partition, "offset", route,
+         CASE route WHEN 'launch' THEN 'spark_start_logger' WHEN 'event' THEN 'spark_event_logger' END
+           AS expected_topic
+  FROM (SELECT topic, partition, "offset", """ + ROUTE_SQL_EXPR + """ AS route
+        FROM (SELECT DISTINCT topic, partition, "offset", value FROM topic_records))
+)
+"""
+
+ROUTE_SUMMARY_SQL = """
+WITH routed AS (
+  SELECT topic, value, """ + ROUTE_SQL_EXPR + """ AS route
+  FROM (SELECT DISTINCT topic, partition, "offset", value FROM topic_records)
+), fields AS (
+  SELECT topic, route,
+         CASE WHEN route = 'launch' AND json_type(value, '$.common.mid') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+              THEN json_extract_string(value, '$.common.mid') END AS mid,
+         CASE WHEN route <> 'launch' THEN NULL
+              WHEN json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT)
+              WHEN json_type(value, '$.ts') = 'VARCHAR' AND regexp_matches(json_extract_string(value, '$.ts'), '^[0-9]+$')
+                THEN TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT)
+         END AS ts
+  FROM routed
+)
+SELECT topic,
+       CASE WHEN route <> 'launch' THEN route WHEN mid IS NULL THEN 'missing_mid'
+            WHEN ts IS NULL THEN 'bad_ts' ELSE 'launch' END AS outcome,
+       COUNT(*) AS records
+FROM fields GROUP BY ALL
+"""
+
+
 def _over_valid(select: str) -> str:
     return "WITH valid AS (" + VALID_LAUNCHES_SQL + ") " + select
 

@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from dailypulse.functions import logs, time
 from dailypulse.operators.records import with_route
+from dailypulse.plans.activity import ROUTE_SQL_EXPR
 from dailypulse.sources.landing import read_landing
 from dailypulse.sources.tables import table_path
 from dailypulse.workspace import new_dir
 
 QUARANTINE = "quarantine"
 
+# Reference SQL (DuckDB, tables as views under their names): every landing row
+# with its route and topic, repeated rows included; tests compare log_collect with it.
+LOG_COLLECT_SQL = (
+    "SELECT received_at, value, route, CASE route WHEN 'launch' THEN 'spark_start_logger' "
+    "WHEN 'event' THEN 'spark_event_logger' END AS topic FROM (SELECT received_at, value, "
+    + ROUTE_SQL_EXPR + " AS route FROM app_logs)"
+)
+
 
 def log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw request bodies, unparsed, exactly as received."""

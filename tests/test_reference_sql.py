@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from dailypulse.plans import activity, daily, movies, topics
+from dailypulse.plans import activity, collector, daily, movies, topics
 
 TABLES = ["topic_records", "offset_ledger", "app_logs", "dau_writes", "movies", "movie_puts", "search_requests"]
 
@@ -46,6 +46,10 @@ CASES = [
     (movies.search_page, movies.SEARCH_PAGE_SQL, ["pos", "_id", "name", "doubanScore"]),
     (movies.doc_get, movies.DOC_GET_SQL, ["_id", "id", "name", "doubanScore"]),
     (movies.search_term, movies.SEARCH_TERM_SQL, ["_id", "name"]),
+    (activity.log_route, activity.LOG_ROUTE_SQL,
+     ["topic", "partition", "offset", "route", "expected_topic", "misplaced"]),
+    (activity.route_summary, activity.ROUTE_SUMMARY_SQL, ["topic", "outcome", "records"]),
+    (collector.log_collect, collector.LOG_COLLECT_SQL, ["value", "route", "topic"]),
     (activity.clock_ahead_launches, activity.CLOCK_AHEAD_LAUNCHES_SQL, ["partition", "offset", "mid", "ts", "ahead_ms"]),
 ]
 
