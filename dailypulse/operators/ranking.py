@@ -1,10 +1,10 @@
 """Positions in a total order, computed without funnelling rows into one task.
 
 ``row_number()`` over a window with no partition moves every row to a single
-task.  Instead the sort key is cut into ranges by a small sample, each range is
-numbered on its own, and a range's first position is the number of rows in the
-ranges before it.  Ranges come from the composite key (including the unique
-tie-break), so a heavily tied score is still split across ranges.
+task.  Instead rows are range partitioned on the composite key (including the
+unique tie-break, so a heavily tied score is still split across ranges), each
+range is numbered on its own, and a range's first position is the number of
+rows in the ranges before it.
 """
 
 from __future__ import annotations
@@ -14,18 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SAMPLE_PER_RANGE = 40
-
-
-def _sort_key(order: list[str]) -> Column:
-    """One struct that compares like ascending ``order`` with nulls last."""
-    parts = []
-    for name in order:
-        parts.append(F.col(name).isNull().alias(f"{name}__null"))
-        parts.append(F.col(name).alias(name))
-    return F.struct(*parts)
-
-
 def with_position(
     df: DataFrame,
     order: list[str],
@@ -34,38 +22,34 @@ def with_position(
 ) -> DataFrame:
     """Add the 0-based position of each row under ascending ``order``, nulls last.
 
-    ``order`` must be total (end with a unique column).  Two small driver actions
-    bound the work: a count and a sample of at most ``_SAMPLE_PER_RANGE`` keys
-    per range.
+    ``order`` must be total (end with a unique column).  Rows are range
+    partitioned on the order (Spark samples the bounds), sorted within each
+    range, and numbered there; a range's first position is the number of rows
+    in the ranges before it.  One count sizes the ranges.
     """
-    key = _sort_key(order)
-    keyed = df.withColumn("__key", key)
-    n = keyed.count()
+    cols = [F.asc_nulls_last(c) for c in order]
+    n = df.count()
     ranges = max(1, min(4096, -(-n // rows_per_range)))
-    bounds = []
-    if ranges > 1:
-        frac = min(1.0, ranges * _SAMPLE_PER_RANGE / max(n, 1))
-        sample = sorted(
-            r["__key"] for r in keyed.select("__key").sample(False, frac, seed=17).collect()
-        )
-        step = len(sample) / ranges
-        bounds = [sample[int(step * i)] for i in range(1, ranges) if int(step * i) < len(sample)]
-    fields = keyed.schema["__key"].dataType.fields
-    range_of = F.lit(0)
-    for i, b in enumerate(bounds):
-        bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, b)])
-        range_of = F.when(F.col("__key") >= bound, F.lit(i + 1)).otherwise(range_of)
-    ranged = keyed.withColumn("__range", range_of)
+    pid = F.spark_partition_id()
+    # monotonically_increasing_id holds the partition id above bit 33 and the
+    # row's index within its partition below it.
+    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
+    ranged = (
+        df.repartitionByRange(ranges, *cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("__range", pid)
+        .withColumn("__local", local)
+    )
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     starts = sizes.select(
         "__range",
         (F.sum("__n").over(Window.orderBy("__range")) - F.col("__n")).alias("__start"),
     )
-    local = F.row_number().over(Window.partitionBy("__range").orderBy("__key")) - 1
+    # At most 4096 ranges, so the start table is always small.
     return (
         ranged.join(F.broadcast(starts), "__range")
-        .withColumn(pos_col, (F.col("__start") + local).cast("int"))
-        .drop("__key", "__range", "__start")
+        .withColumn(pos_col, (F.col("__start") + F.col("__local")).cast("int"))
+        .drop("__range", "__local", "__start")
     )
 
 
