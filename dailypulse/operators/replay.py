@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypulse.functions import time
-from dailypulse.operators.joins import join_small
 
 HOUR_MS = 3_600_000
 LATENESS_MS = 26 * HOUR_MS
@@ -74,11 +73,13 @@ def mark_late(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """Add ``watermark`` and ``late`` (ts strictly below the slice's watermark).
 
     The watermark table has one row per slice, so its size follows the length
-    of the replayed period, not the data volume; it is broadcast after a size
-    check.
+    of the replayed period, not the data volume.  It is an aggregate stage, so
+    adaptive execution measures its real size before the join and broadcasts
+    it only when it is under the broadcast threshold; counting it first would
+    parse the topic one extra time.
     """
     marks = watermarks(valid, lateness_ms)
-    return join_small(valid, marks, "slice").withColumn(
+    return valid.join(marks, "slice").withColumn(
         "late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False))
     )
 
