@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.llm import bpe, exact_dedup, simhash, token_counts, token_files
+from dailypulse.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    simhash,
+    surrogates,
+    token_counts,
+    token_files,
+    toxicity,
+    url_filters,
+)
 from dailypulse.llm.tokenizing import tokenizer_path
 from dailypulse.sources.tables import read_table
 from dailypulse.workspace import new_dir
@@ -60,3 +73,49 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The document that stays for each one, of those with the same text."""
     return exact_dedup.find_copies(documents(spark, sf_dir))
+
+
+def personal_data_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with surrogates in place of personal data.  A new key is drawn for each
+    run, so that surrogates can't be traced back through those of another."""
+    return surrogates.replace_personal_data(documents(spark, sf_dir), secrets.token_hex(16))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item."""
+    return decontaminate.find_leaks(documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of each document.  A fifth of them is held out, to measure on."""
+    docs = documents(spark, sf_dir)
+    apart = held_out(5, 0)
+    found = language_id.identify(docs, language_id.learn(docs, ~apart))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of each document.  A third of them is held out, to measure on."""
+    docs = documents(spark, sf_dir)
+    apart = held_out(3, 1)
+    languages = language_id.learn(docs, ~apart)
+    model = toxicity.learn(docs, read_table(spark, sf_dir, "labels"), ~apart, languages)
+    found = toxicity.score(docs, model, languages)
+    return found.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+# Parts of the web to keep out or let in: host and start of path, with the verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep each web page, by the rules or else by the links of its host."""
+    rules = spark.range(1).select(
+        F.explode(F.create_map(*(F.lit(x) for pair in URL_RULES.items() for x in pair))).alias("rule", "verdict")
+    )
+    return url_filters.judge_pages(read_table(spark, sf_dir, "pages"), rules)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dailypulse.operators.joins import join_small
 from dailypulse.workspace import new_dir
 
 
@@ -17,3 +18,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, less the rows whose doc_id is in ``dropped``.  Rows
+    without a doc_id stay."""
+    return join_small(docs, written(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti")
