@@ -48,15 +48,26 @@ PATTERNS = {
     "name": r"(?<!\p{L})(?:" + "|".join(t.replace(".", r"\.") for t in ALL_TITLES) + r") " + NAME,
 }
 ANY = "|".join(PATTERNS.values())
-# A text without these holds none of the above; this is much quicker to search for.
-HINT = r"[@]|\d[\d.() -]{6}|(?:" + "|".join(sorted({t.rstrip(".") for t in ALL_TITLES})) + r")\.? \p{Lu}"
+
+
+def may_hold_data(text: Column) -> Column:
+    """False for texts without any of the above, found by a much quicker search."""
+    found = F.contains(text, F.lit("@")) | F.regexp_like(text, F.lit(r"\d[\d.() -]{6}"))
+    for title in ALL_TITLES:
+        found = found | F.contains(text, F.lit(title + " "))
+    return F.coalesce(found, F.lit(False))
 
 
 def kind_of(mention: Column) -> Column:
-    found = F.lit("name")
-    for kind in reversed([k for k in PATTERNS if k != "name"]):
-        found = F.when(F.regexp_like(mention, F.lit(f"^(?:{PATTERNS[kind]})$")), kind).otherwise(found)
-    return found
+    """Which of the patterns a found mention fits."""
+    return (
+        F.when(F.contains(mention, F.lit("@")), "email")
+        .when(F.regexp_like(mention, F.lit(r"^\d+\.\d+\.")), "address")
+        .when(F.regexp_like(mention, F.lit(r"^[+(]")), "phone")
+        .when(F.regexp_like(mention, F.lit(r"^\d{3}-")), "social")
+        .when(F.regexp_like(mention, F.lit(r"^\d")), "card")
+        .otherwise("name")
+    )
 
 
 def entity_of(kind: Column, mention: Column) -> Column:
@@ -73,42 +84,35 @@ def entity_of(kind: Column, mention: Column) -> Column:
     )
 
 
-def draw(digest: Column, number: int, below: int) -> Column:
-    """The ``number``-th pseudo-random integer from a hex digest."""
-    return (F.conv(F.substring(digest, 4 * number + 1, 4), 16, 10).cast("int") % below) + 1
-
-
-def surrogate(key: str) -> Column:
-    """The surrogate of ``entity`` of ``kind`` at draw number ``attempt``."""
+def with_surrogates(drawn: DataFrame, key: str) -> DataFrame:
+    """``drawn`` with the surrogate of each ``entity`` of its ``kind`` at draw number ``attempt``."""
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), "kind", "entity", F.col("attempt").cast("string")), 256)
-    digits = F.translate(F.concat(digest, F.sha2(digest, 256)), "abcdef", "012345")
-    # Numbers keep their first digit, which in phone numbers belongs to the country.
-    number = F.concat(F.substring("entity", 1, 1), F.substr(digits, F.lit(2), F.length("entity") - 1))
-    user = F.concat(F.lit("user"), F.substring(digits, 1, 9), F.when(F.col("attempt") > 0, F.col("attempt").cast("string")).otherwise(""))
-    octets = F.concat_ws(".", *((F.lit(239) + draw(digest, 0, 16)).cast("string"), *((draw(digest, i, 256) - 1).cast("string") for i in (1, 2, 3))))
-
-    def name(script: str) -> Column:
-        given = [
-            F.element_at(F.array(*map(F.lit, GIVEN_NAMES[script, gender])), draw(digest, 0, len(GIVEN_NAMES[script, gender])))
-            for gender in ("female", "male")
-        ]
-        syllables = F.array(*map(F.lit, SYLLABLES[script]))
-        family = F.initcap(F.concat(*(F.element_at(syllables, draw(digest, i, len(SYLLABLES[script]))) for i in range(1, 5))))
-        first = F.when(F.startswith("entity", F.lit("female ")), given[0]).otherwise(given[1])
-        # A name of one word gets a family name, one of more words also a given name.
-        return F.when(F.size(F.split("entity", " ")) > 2, F.concat(first, F.lit(" "), family)).otherwise(family)
-
-    script = (
-        F.when(F.regexp_like("entity", F.lit(r"\p{IsCyrillic}")), name("cyrillic"))
-        .when(F.regexp_like("entity", F.lit(r"\p{IsGreek}")), name("greek"))
-        .otherwise(name("latin"))
-    )
-    return (
-        F.when(F.col("kind") == "email", F.concat(user, F.lit("@example."), F.regexp_extract("entity", r"[^.]+$", 0)))
-        .when(F.col("kind") == "address", octets)
-        .when(F.col("kind") == "name", script)
-        .otherwise(number)
+    script = F.when(F.regexp_like("entity", F.lit(r"\p{IsCyrillic}")), "cyrillic").when(F.regexp_like("entity", F.lit(r"\p{IsGreek}")), "greek").otherwise("latin")
+    gender = F.when(F.startswith("entity", F.lit("female ")), "female").otherwise("male")
+    # The word lists of a name's script and gender become columns, so that each is looked up once.
+    given, syllables = F.array(), F.array()
+    for (of_script, of_gender), names in GIVEN_NAMES.items():
+        given = F.when((script == of_script) & (gender == of_gender), F.array(*map(F.lit, names))).otherwise(given)
+    for of_script, parts in SYLLABLES.items():
+        syllables = F.when(script == of_script, F.array(*map(F.lit, parts))).otherwise(syllables)
+    drawn = (
+        drawn.withColumns({"digest": digest, "given": given, "syllables": syllables})
+        .withColumn("draws", F.transform(F.sequence(F.lit(0), F.lit(7)), lambda k: F.conv(F.substr("digest", 8 * k + 1, F.lit(8)), 16, 10).cast("bigint")))
+        .withColumn("digits", F.translate(F.concat("digest", F.sha2("digest", 256)), "abcdef", "012345"))
     )
+    # Numbers keep their first digit, which in phone numbers belongs to the country.
+    number = F.concat(F.substring("entity", 1, 1), F.substr("digits", F.lit(2), F.length("entity") - 1))
+    again = F.when(F.col("attempt") > 0, F.col("attempt").cast("string")).otherwise("")
+    email = F.concat(F.lit("user"), F.substring("digits", 1, 9), again, F.lit("@example."), F.regexp_extract("entity", r"[^.]+$", 0))
+    # Addresses from 240 on are reserved and belong to nobody.
+    address = F.concat_ws(".", (F.get("draws", F.lit(0)) % 16 + 240).cast("string"), *((F.get("draws", F.lit(k)) % 256).cast("string") for k in (1, 2, 3)))
+    pick = lambda words, k: F.get(words, (F.get("draws", k) % F.size(words)).cast("int"))
+    family = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: pick("syllables", k)), "")
+    family = F.concat(F.upper(F.substring(family, 1, 1)), F.substr(family, F.lit(2)))
+    # A name of one word gets a family name, one of more words also a given name.
+    name = F.when(F.size(F.split("entity", " ")) > 2, F.concat_ws(" ", pick("given", F.lit(0)), family)).otherwise(family)
+    found = F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", address).when(F.col("kind") == "name", name).otherwise(number)
+    return drawn.select("kind", "entity", "attempt", found.alias("surrogate"))
 
 
 def assign(entities: DataFrame, key: str, attempts: int = 20) -> DataFrame:
@@ -120,7 +124,7 @@ def assign(entities: DataFrame, key: str, attempts: int = 20) -> DataFrame:
     real = entities.select("kind", F.regexp_replace("entity", "^(female|male) ", "").alias("surrogate_entity"))
     drawn = entities.withColumn("attempt", F.lit(0))
     for _ in range(attempts):
-        drawn = written(drawn.select("kind", "entity", "attempt").withColumn("surrogate", surrogate(key)), "surrogates")
+        drawn = written(with_surrogates(drawn, key), "surrogates")
         holder = drawn.groupBy("kind", "surrogate").agg(F.min_by("entity", F.struct("attempt", "entity")).alias("holder"), F.count(F.lit(1)).alias("n"))
         taken = holder.filter("n > 1").select("kind", "surrogate", "holder").union(
             holder.join(real.distinct(), (holder.kind == real.kind) & (F.lower(holder.surrogate) == real.surrogate_entity), "left_semi")
@@ -162,7 +166,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     results, whatever their ids.
     """
     rows = docs.select("doc_id", "text")
-    has_hint = F.coalesce(F.regexp_like("text", F.lit(HINT)), F.lit(False))
+    has_hint = may_hold_data(F.col("text"))
     digest = F.unhex(F.sha2("text", 256))
     mentions = written(
         rows.filter(has_hint).select(digest.alias("digest"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("mentions"))
