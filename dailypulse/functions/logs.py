@@ -20,12 +20,23 @@ COMMON_FIELDS = ("mid", "uid", "ar", "ba", "ch", "md", "os", "vc", "is_new")
 DAU_FIELDS = ("mid", "uid", "ar", "ch", "vc")
 
 _OBJECT_START = r"^\s*\{"
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+# Stands after a body while it is parsed, since the parser stops at the end of a first value.
+_END = "~end~"
 
 
 def parse_doc(value: Column) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The body as a VARIANT, or null when it is not one whole JSON value.
+
+    Text after the value makes a body invalid, and so does an object that repeats a key.
+    The lambda gives the parsed list a name, so that a body is parsed once.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    whole = F.transform(
+        F.array(listed),
+        lambda both: F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant")),
+    )
+    return F.get(whole, F.lit(0))
 
 
 def is_object(value: Column, doc: Column) -> Column:
@@ -62,7 +73,7 @@ def start_kind(doc: Column) -> Column:
     """
     kind = _type_of(doc, "$.start")
     inner = F.try_variant_get(doc, "$.start", "string")
-    inner_is_object = F.try_parse_json(inner).isNotNull() & inner.rlike(_OBJECT_START)
+    inner_is_object = parse_doc(inner).isNotNull() & inner.rlike(_OBJECT_START)
     return (
         F.when(kind.isNull() | (kind == "VOID"), F.lit("none"))
         .when(kind.startswith("OBJECT"), F.lit("object"))

@@ -17,6 +17,9 @@ from dailypulse.schemas import ACTOR
 MOVIE_COLUMNS = ["_id", "id", "name", "doubanScore", "actorList"]
 
 
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def _kind(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, path, "variant"))
 
@@ -32,14 +35,20 @@ def _number_field(doc: Column, path: str) -> Column:
     text = F.try_variant_get(doc, path, "string")
     return (
         F.when(numeric, F.try_variant_get(doc, path, "float"))
-        .when(kind == "STRING", text.try_cast("float"))
+        .when((kind == "STRING") & text.rlike(_NUMBER), text.try_cast("float"))
     )
 
 
 def _actor_list(doc: Column, path: str) -> Column:
+    """The actors of a list; a field that is no string is null."""
     return F.when(
         _kind(doc, path).startswith("ARRAY"),
-        F.try_variant_get(doc, path, f"array<{ACTOR}>"),
+        F.transform(
+            F.try_variant_get(doc, path, "array<variant>"),
+            lambda actor: F.struct(
+                _string_field(actor, "$.id").alias("id"), _string_field(actor, "$.name").alias("name")
+            ).cast(ACTOR),
+        ),
     )
 
 

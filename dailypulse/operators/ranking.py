@@ -9,11 +9,12 @@ rows in the ranges before it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailypulse.operators.joins import join_bounded
+from dailypulse.workspace import new_dir
+
 def with_position(
     df: DataFrame,
     order: list[str],
@@ -25,11 +26,13 @@ def with_position(
     ``order`` must be total (end with a unique column).  Rows are range
     partitioned on the order (Spark samples the bounds), sorted within each
     range, and numbered there; a range's first position is the number of rows
-    in the ranges before it.  One count sizes the ranges.
+    in the ranges before it.  The
+    numbered rows are written once and the ranges counted on that copy, because
+    a second shuffle would sample other bounds.
     """
     cols = [F.asc_nulls_last(c) for c in order]
     n = df.count()
-    ranges = max(1, min(4096, -(-n // rows_per_range)))
+    ranges = max(1, -(-n // rows_per_range))
     pid = F.spark_partition_id()
     # monotonically_increasing_id holds the partition id above bit 33 and the
     # row's index within its partition below it.
@@ -40,23 +43,21 @@ def with_position(
         .withColumn("__range", pid)
         .withColumn("__local", local)
     )
+    path = new_dir(df.sparkSession, "positions")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     starts = sizes.select(
         "__range",
         (F.sum("__n").over(Window.orderBy("__range")) - F.col("__n")).alias("__start"),
     )
-    # At most 4096 ranges, so the start table is always small.
     return (
-        ranged.join(F.broadcast(starts), "__range")
+        join_bounded(ranged, starts, "__range", ranges)
         .withColumn(pos_col, (F.col("__start") + F.col("__local")).cast("int"))
         .drop("__range", "__local", "__start")
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def with_previous(
     df: DataFrame,
     keys: list[str],

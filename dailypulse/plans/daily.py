@@ -211,11 +211,16 @@ def key_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Date the bundled replay of the daily table is processed on; pass None for today.
+# Date the bundled replay of the daily table is processed on.
 REPLAY_RUN_DATE = "2024-03-06"
 
 
-def processing_day(spark: SparkSession, base_dir: str, run_date: str | None = REPLAY_RUN_DATE) -> DataFrame:
-    """Stamp every write with its processing date and the days since its event day."""
+def processing_day(spark: SparkSession, base_dir: str, run_date: str | None = None) -> DataFrame:
+    """Stamp every write with its processing date and the days since its event day.  Without
+    ``run_date`` that is the UTC date at the start of the job."""
     return daily_table.stamp_processing_day(dau_writes(spark, base_dir), run_date)
 
+
+def processing_day_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``processing_day`` as in the bundled replay of the daily table."""
+    return processing_day(spark, base_dir, REPLAY_RUN_DATE)

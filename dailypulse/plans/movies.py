@@ -142,12 +142,17 @@ def search_term(spark: SparkSession, base_dir: str, t: str | None = None) -> Dat
     return with_any_term(docs, requested_terms(spark, base_dir)).select("_id", "name")
 
 
-def search_bool(spark: SparkSession, base_dir: str, q: str = EXAMPLE_QUERY.lower(),
-                t: str | None = None) -> DataFrame:
-    """Movies matching ``q`` that also carry actor ``t``; by default, any requested term."""
+def search_bool(spark: SparkSession, base_dir: str, q: str | None, t: str | None) -> DataFrame:
+    """Movies matching ``q`` that also carry actor ``t``; a null ``t`` asks for no actor."""
     docs = movies(spark, base_dir).filter(search.match(F.col("name"), q))
     if t is not None:
-        return docs.filter(search.has_term(F.col("actorList"), t)).select("_id", "name", search.SCORE)
+        docs = docs.filter(search.has_term(F.col("actorList"), t))
+    return docs.select("_id", "name", search.SCORE)
+
+
+def search_bool_requested(spark: SparkSession, base_dir: str, q: str = EXAMPLE_QUERY.lower()) -> DataFrame:
+    """Movies matching ``q`` with any of the actors that search requests ask for."""
+    docs = movies(spark, base_dir).filter(search.match(F.col("name"), q))
     return with_any_term(docs, requested_terms(spark, base_dir)).select("_id", "name", search.SCORE)
 
 

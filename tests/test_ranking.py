@@ -23,3 +23,11 @@ def test_positions_match_a_full_sort_across_many_ranges(spark):
 def test_empty_input_has_no_positions(spark):
     df = spark.createDataFrame([], "_id STRING, score DOUBLE")
     assert with_position(df, ["score", "_id"]).count() == 0
+
+
+def test_positions_across_ranges_that_are_sampled(spark):
+    # so many rows that the range bounds come from a sample
+    df = spark.range(400_000).selectExpr("cast(id as string) _id", "cast(id * 7919 % 1000 as double) score", "id extra")
+    got = with_position(df, ["score", "_id"], rows_per_range=20_000).toPandas()
+    want = got.sort_values(["score", "_id"]).reset_index(drop=True)
+    assert (want["pos"] == want.index).all()
