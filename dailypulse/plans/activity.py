@@ -8,7 +8,7 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailypulse.operators import approx, dau, records
@@ -299,6 +299,14 @@ def dau_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return _dau_by(spark, base_dir, "vc")
 
 
+def dau_by_version_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each app version's share of a day's active devices, to follow rollouts."""
+    counts = dau_by_version(spark, base_dir)
+    # A day has one row for each version, so its window is short.
+    total = F.sum("devices").over(Window.partitionBy("dt"))
+    return counts.select("dt", "vc", "devices", (F.col("devices") / total).alias("share"))
+
+
 def users_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return dau.users_by_day(launches(spark, base_dir))
 
