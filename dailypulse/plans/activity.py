@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dailypulse.operators import approx, dau, records
 from dailypulse.sources.tables import read_table
+from dailypulse.workspace import new_dir
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the valid
@@ -207,6 +208,12 @@ SELECT partition, "offset", mid, ts, record_time, ts - epoch_ms(record_time) AS
 FROM valid WHERE ts > epoch_ms(record_time)
 """)
 
+TOPIC_PAYLOAD_SQL = 'SELECT DISTINCT topic, partition, "offset", value FROM topic_records'
+
+DAU_PROJECT_SQL = _over_valid(
+    """SELECT partition, "offset", mid, uid, ar, ch, vc, dt, hr, '00' AS mi, ts FROM valid"""
+)
+
 
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")
@@ -238,8 +245,17 @@ def dau_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = records.parsed_launch_records(topic_records(spark, base_dir), tz=None)
-    return parsed.select("partition", "offset", "mid", "uid", "ar", "ch", "vc", "ts", "reject")
+    """Typed fields of every launch record, with the reason if it can't count as a launch.
+
+    One write sends valid records and the quarantine to folders of their own.
+    """
+    parsed = records.parsed_launch_records(topic_records(spark, base_dir), tz=None).select(
+        "partition", "offset", "mid", "uid", "ar", "ch", "vc", "ts", "reject"
+    )
+    out = new_dir(spark, "parsed_launches")
+    sink = F.when(F.col("reject").isNull(), "valid").otherwise("quarantine")
+    parsed.withColumn("sink", sink).write.partitionBy("sink").parquet(out)
+    return spark.read.schema(parsed.schema.add("sink", "string")).parquet(out).drop("sink")
 
 
 def log_fields(spark: SparkSession, base_dir: str) -> DataFrame:

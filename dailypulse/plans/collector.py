@@ -27,6 +27,13 @@ LOG_COLLECT_SQL = (
     + ROUTE_SQL_EXPR + " AS route FROM app_logs)"
 )
 
+TOPIC_WRITE_SQL = "SELECT topic, value FROM (" + LOG_COLLECT_SQL + ") WHERE topic IS NOT NULL"
+
+LOG_ARCHIVE_SQL = """
+SELECT strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%d') AS arrival_day, value
+FROM app_logs WHERE value IS NOT NULL
+"""
+
 
 def log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw request bodies, unparsed, exactly as received."""
@@ -70,10 +77,12 @@ def topic_write(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_collector(spark: SparkSession, bodies: DataFrame, out: str) -> DataFrame:
-    """Archive, route and publish ``bodies`` under ``out``; return route counts."""
+    """Archive, route and publish ``bodies`` under ``out``; store and return the rows per route."""
     archive(bodies, f"{out}/archive")
     publish(routed(bodies), f"{out}/store")
-    return read_store(spark, f"{out}/store").groupBy("route").agg(F.count(F.lit(1)).alias("rows"))
+    counts = read_store(spark, f"{out}/store").groupBy("route").agg(F.count(F.lit(1)).alias("rows"))
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.schema("route STRING, rows BIGINT").parquet(f"{out}/counts")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,39 @@ WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dau_writes w WHERE w.day = f.dt AND w
 """
 )
 
+DAU_BATCH_SQL = "WITH valid AS (" + activity.VALID_LAUNCHES_SQL + ") " + """
+SELECT dt AS day, mid, uid, ar, ch, vc, dt, hr, '00' AS mi, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, partition, "offset") AS rn FROM valid)
+WHERE rn = 1
+"""
+
+_BATCH_AND_TABLE = "WITH batch AS (" + DAU_BATCH_SQL + "), old AS (" + DAU_COMPACT_SQL + ") "
+
+BULK_UPSERT_SQL = _BATCH_AND_TABLE + """
+SELECT * FROM batch UNION ALL
+SELECT * FROM old WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.day = old.day AND b.mid = old.mid)
+"""
+
+DAU_REBUILD_DAYS_SQL = _BATCH_AND_TABLE + """
+SELECT * FROM batch UNION ALL
+SELECT * FROM old WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.day = old.day)
+"""
+
+DAILY_PARTITION_WRITE_SQL = """
+SELECT dt AS day, mid, uid, ar, ch, vc, dt, hr, mi, ts
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY run_id DESC, batch_id DESC, write_seq DESC) AS rn
+  FROM dau_writes
+)
+WHERE rn = 1
+"""
+
+KEY_LABELS_SQL = """
+SELECT DISTINCT 'dedup_set' AS kind, dt AS source, 'dau:' || dt AS label FROM dau_writes
+UNION ALL SELECT DISTINCT 'collection', dt, 'spark_dau_info_' || dt FROM dau_writes
+UNION ALL SELECT DISTINCT 'offset_key', topic || ':' || group_id, 'offset:' || topic || ':' || group_id FROM offset_ledger
+"""
+
 
 def dau_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "dau_writes")
@@ -76,11 +110,9 @@ def _next_run(writes: DataFrame) -> int:
 def dau_batch(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Build daily rows from the launch topic into one partition per day.
 
-    Launches failing validation are quarantined with their reason, and the
-    rows written per day are reported through a Spark observation.
+    Launches failing validation are quarantined with their reason, and the number
+    of rows written for each day is stored beside the table.
     """
-    from pyspark.sql import Observation
-
     out = out or new_dir(spark, "dau_batch")
     parsed = records.parsed_launch_records(activity.topic_records(spark, base_dir), dedup=False)
     records.keep_where(parsed, F.col("reject").isin("missing_mid", "bad_ts")).dropDuplicates(
@@ -90,10 +122,9 @@ def dau_batch(spark: SparkSession, base_dir: str, out: str | None = None) -> Dat
     )
     valid = records.keep_valid(parsed)
     rows = dau.as_daily_rows(dau.first_launches(valid))
-    seen = Observation("dau_batch_written")
-    storage.write_by_day(rows.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/daily")
-    table = storage.read_by_day(spark, f"{out}/daily", DAILY_SCHEMA).select(*DAILY_COLUMNS)
-    return table
+    storage.write_by_day(rows, f"{out}/daily")
+    written_per_day(spark, out).write.mode("overwrite").parquet(f"{out}/counts")
+    return storage.read_by_day(spark, f"{out}/daily", DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
 
 def written_per_day(spark: SparkSession, out: str) -> DataFrame:
@@ -138,13 +169,32 @@ def dau_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_table.not_yet_written(activity.dau_rows(spark, base_dir), dau_writes(spark, base_dir))
 
 
+def put_daily_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Put ``rows`` into the day-partitioned table at ``path``, made if missing.
+
+    A row takes the place of the one with its day and mid, and all others stay.  Touched
+    days are merged in a folder of their own first, since a day is replaced as a whole.
+    """
+    try:
+        table = storage.read_by_day(spark, path, DAILY_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        storage.write_by_day(rows, path)
+        return
+    days = rows.select(F.col("day").alias("touched")).distinct()
+    old = table.join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
+    merged = new_dir(spark, "merged_days")
+    storage.write_by_day(daily_table.upsert(old, rows), merged)
+    storage.write_by_day(storage.read_by_day(spark, merged, DAILY_SCHEMA), path, replace_days=True)
+
+
 def daily_partition_write(spark: SparkSession, base_dir: str, day_from: str = "event") -> DataFrame:
     """Write the newest row per (collection day, mid), one partition per day."""
     out = new_dir(spark, "daily_collections")
     writes = dau_writes(spark, base_dir)
     filed = daily_table.file_by(writes, day_from)
-    resolved = daily_table.resolve(filed)
-    storage.write_by_day(resolved, out, replace_days=True)
+    put_daily_rows(spark, daily_table.resolve(filed), out)
     return storage.read_by_day(spark, out, DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
 

@@ -45,6 +45,28 @@ WHERE _id IN (
 )
 """
 
+DOC_PUT_TYPED_SQL = "SELECT DISTINCT _id, id, name, doubanScore FROM movies"
+
+# Words of a name in lower case, each Han character on its own.
+_WORDS = r"regexp_extract_all(regexp_replace(lower(name), '(\p{Han})', ' \1 ', 'g'), '[\p{L}\p{N}]+')"
+
+SEARCH_MATCH_SQL = (
+    "SELECT _id, id, name, doubanScore FROM movies WHERE list_has_any(" + _WORDS + ", ['jade', 'river'])"
+)
+
+SEARCH_BOOL_SQL = "SELECT * FROM (" + SEARCH_MATCH_SQL + ") WHERE _id IN (SELECT _id FROM (" + SEARCH_TERM_SQL + "))"
+
+SEARCH_TOP_K_SQL = """
+SELECT row_number() OVER (ORDER BY doubanScore ASC NULLS LAST, _id) - 1 AS pos, _id, name, doubanScore
+FROM movies WHERE list_contains(""" + _WORDS + """, 'jade')
+ORDER BY pos LIMIT 10
+"""
+
+DOC_SEARCH_WHERE_SQL = """
+SELECT row_number() OVER (ORDER BY doubanScore ASC NULLS LAST, _id) - 1 AS pos, _id, name, doubanScore
+FROM movies WHERE doubanScore >= 8.0 AND len(actorList) >= 1
+"""
+
 
 def movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movies")

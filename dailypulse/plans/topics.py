@@ -83,6 +83,33 @@ FROM (
 WHERE rn = 1 AND copies >= 2
 """
 
+TOPIC_READ_SQL = """
+SELECT DISTINCT topic, partition, "offset", value FROM topic_records WHERE topic = 'spark_start_logger'
+"""
+
+_RESTORED = "WITH restored AS (SELECT * FROM (" + OFFSET_RESTORE_SQL + """)
+  WHERE topic = 'spark_start_logger' AND group_id = 'spark_dau_logger')
+"""
+
+TOPIC_READ_FROM_OFFSETS_SQL = _RESTORED + """
+SELECT r.* FROM (""" + TOPIC_READ_SQL + """) r LEFT JOIN restored s ON s.partition = r.partition
+WHERE s.until_offset IS NULL OR r."offset" >= s.until_offset
+"""
+
+# A partition moves to its end, or stays where it is if that lies further on.
+OFFSET_COMMIT_SQL = _RESTORED + """, ends AS (
+  SELECT partition, MAX("offset") + 1 AS until_offset FROM topic_records
+  WHERE topic = 'spark_start_logger' GROUP BY partition
+)
+SELECT 'spark_start_logger' AS topic, 'spark_dau_logger' AS group_id, e.partition,
+       GREATEST(e.until_offset, COALESCE(r.until_offset, 0)) AS until_offset
+FROM ends e LEFT JOIN restored r ON r.partition = e.partition
+UNION ALL
+SELECT topic, group_id, partition, until_offset FROM (""" + OFFSET_RESTORE_SQL + """)
+WHERE NOT (topic = 'spark_start_logger' AND group_id = 'spark_dau_logger'
+           AND partition IN (SELECT partition FROM ends))
+"""
+
 
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "offset_ledger")

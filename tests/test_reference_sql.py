@@ -51,6 +51,25 @@ CASES = [
     (activity.route_summary, activity.ROUTE_SUMMARY_SQL, ["topic", "outcome", "records"]),
     (collector.log_collect, collector.LOG_COLLECT_SQL, ["value", "route", "topic"]),
     (activity.clock_ahead_launches, activity.CLOCK_AHEAD_LAUNCHES_SQL, ["partition", "offset", "mid", "ts", "ahead_ms"]),
+    (activity.topic_payload, activity.TOPIC_PAYLOAD_SQL, ["topic", "partition", "offset", "value"]),
+    (activity.dau_project, activity.DAU_PROJECT_SQL,
+     ["partition", "offset", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (collector.topic_write, collector.TOPIC_WRITE_SQL, ["topic", "value"]),
+    (collector.log_archive, collector.LOG_ARCHIVE_SQL, ["arrival_day", "value"]),
+    (topics.topic_read, topics.TOPIC_READ_SQL, ["topic", "partition", "offset", "value"]),
+    (topics.topic_read_from_offsets, topics.TOPIC_READ_FROM_OFFSETS_SQL, ["topic", "partition", "offset", "value"]),
+    (topics.offset_commit, topics.OFFSET_COMMIT_SQL, ["topic", "group_id", "partition", "until_offset"]),
+    (daily.dau_batch, daily.DAU_BATCH_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (daily.bulk_upsert, daily.BULK_UPSERT_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (daily.dau_rebuild_days, daily.DAU_REBUILD_DAYS_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (daily.daily_partition_write, daily.DAILY_PARTITION_WRITE_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (daily.key_labels, daily.KEY_LABELS_SQL, ["kind", "source", "label"]),
+    (movies.doc_put_typed, movies.DOC_PUT_TYPED_SQL, ["_id", "id", "name", "doubanScore"]),
+    (movies.search_match, movies.SEARCH_MATCH_SQL, ["_id", "name"]),
+    (movies.search_source, movies.SEARCH_MATCH_SQL, ["_id", "id", "name", "doubanScore"]),
+    (movies.search_bool_requested, movies.SEARCH_BOOL_SQL, ["_id", "name", "doubanScore"]),
+    (movies.search_top_k, movies.SEARCH_TOP_K_SQL, ["pos", "_id", "name", "doubanScore"]),
+    (movies.doc_search_where, movies.DOC_SEARCH_WHERE_SQL, ["pos", "_id", "name", "doubanScore"]),
 ]
 
 
