@@ -124,9 +124,15 @@ def topic_read(spark: SparkSession, base_dir: str, topic: str = LAUNCH_TOPIC) ->
 
 def topic_read_from_offsets(spark: SparkSession, base_dir: str, topic: str = LAUNCH_TOPIC,
                             group_id: str = DAU_GROUP) -> DataFrame:
-    """Records of ``topic`` at or past the offsets restored for ``group_id``."""
+    """Distinct records of ``topic`` at or past the offsets restored for ``group_id``.
+
+    Copies are removed after the offset filter, so only new bodies are shuffled.
+    """
     starts = offsets.restore_for(ledger(spark, base_dir), topic, group_id)
-    return offsets.read_from(topic_read(spark, base_dir, topic), starts)
+    stored = records.of_topic(read_table(spark, base_dir, "topic_records"), topic)
+    return records.distinct_records(offsets.read_from(stored, starts)).select(
+        "topic", "partition", "offset", "value", "record_time"
+    )
 
 
 def offset_restore(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +155,8 @@ def offset_commit(spark: SparkSession, base_dir: str, topic: str = LAUNCH_TOPIC,
     book.write.mode("overwrite").parquet(f"{out}/ledger")
     book = spark.read.schema(OFFSET_LEDGER).parquet(f"{out}/ledger")
     starts = offsets.restore_for(book, topic, group_id)
-    recs = topic_read(spark, base_dir, topic)
+    # Copies of a record change neither the first launches nor the ranges.
+    recs = records.of_topic(read_table(spark, base_dir, "topic_records"), topic)
     batch = offsets.read_from(recs, starts)
     valid = records.valid_launches(batch, dedup=False)
     storage.write_version(dau.as_daily_rows(dau.first_launches(valid)), f"{out}/daily", 1, 0)
