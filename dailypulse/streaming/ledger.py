@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dailypulse import DAU_GROUP, LAUNCH_TOPIC, storage
-from dailypulse.operators import dau, offsets
+from dailypulse.operators import dau, offsets, records
 from dailypulse.schemas import DAILY_COLUMNS
 from dailypulse.sources.topics import stream_topic
 from dailypulse.streaming.dau import batch_ranges, commit, parsed_launches, read_commits
@@ -36,7 +36,7 @@ def resumed(raw: DataFrame, ledger: DataFrame, group_id: str = DAU_GROUP) -> Dat
     as its static side, broadcast after a size check.
     """
     starts = offsets.restore_for(ledger, LAUNCH_TOPIC, group_id)
-    return offsets.read_from(parsed_launches(raw), starts)
+    return parsed_launches(offsets.read_from(records.of_topic(raw), starts))
 
 
 def existing_keys(writes: DataFrame, added: DataFrame, days: list[str]) -> DataFrame:
