@@ -49,12 +49,12 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float)
     ``seeds`` has ``host`` and ``rank``, ``links`` has ``source``, ``target`` and the ``share`` of its
     source's links.  The unit is the rank of a full seed that nothing links to, which does
     not change with the size of the graph.  Each round passes on what the last one brought,
-    until that is below ``tolerance`` of the seeds.
+    until all later rounds together could bring no host more than ``tolerance``.  Hosts
+    elsewhere in the graph can thus add rounds, but take no rank away.
     """
     moving = written(seeds, "ranks")
-    parts, start = [moving], moving.agg(F.sum("rank")).first()[0] or 0.0
-    left = start
-    while left > tolerance * start:
+    parts, left = [moving], moving.agg(F.sum("rank")).first()[0] or 0.0
+    while left * damping / (1 - damping) > tolerance:
         moving = written(
             moving.join(links, moving.host == links.source)
             .groupBy(F.col("target").alias("host")).agg(F.sum(F.col("rank") * F.col("share") * damping).alias("rank")),
