@@ -1,8 +1,10 @@
 """Allow or block pages by rules on their addresses, and by links where no rule speaks.
 
-Trust spreads along links from hosts that rules allow, and distrust against the links,
-to hosts that link to what rules block.  Each is a personalised PageRank over the graph
-of hosts.  A host is blocked if distrust outweighs trust by enough.
+Trust spreads along links from hosts that rules allow, as a personalised PageRank over the
+graph of hosts: each host divides what it has among its links.  Distrust spreads against the
+links, to hosts that link to what rules block.  It is the chance that a walk from the host
+meets a blocked page, so it depends on where the host's own links lead, and not on how many
+other hosts link to the same place.  A host is blocked if distrust outweighs trust by enough.
 """
 
 from __future__ import annotations
@@ -43,17 +45,20 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return pages.join(fitting, ["host", "path"], "left")
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``rank``.
+def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, most: Column) -> DataFrame:
+    """``host`` and ``rank``, after the ranks of ``seeds`` have moved along ``links``.
 
-    ``seeds`` has ``host`` and ``rank``, ``links`` has ``source``, ``target`` and the ``share`` of its
-    source's links.  The unit is the rank of a full seed that nothing links to, which does
-    not change with the size of the graph.  Each round passes on what the last one brought,
-    until all later rounds together could bring no host more than ``tolerance``.  Hosts
-    elsewhere in the graph can thus add rounds, but take no rank away.
+    ``seeds`` has ``host`` and ``rank``, ``links`` has ``source``, ``target`` and the ``share`` of the
+    source's rank that the target gets.  The unit is the rank of a full seed that nothing
+    links to, which does not change with the size of the graph.  Each round passes on what
+    the last one brought, until all later rounds together could bring no host more than
+    ``tolerance``.  Hosts elsewhere in the graph can thus add rounds, but take no rank away.
+
+    ``most`` aggregates the moving ranks to what one host can get of them at most: their sum
+    if the shares of each source add up to 1, their maximum if those of each target add up to 1 or less.
     """
     moving = written(seeds, "ranks")
-    parts, left = [moving], moving.agg(F.sum("rank")).first()[0] or 0.0
+    parts, left = [moving], moving.agg(most).first()[0] or 0.0
     while left * damping / (1 - damping) > tolerance:
         moving = written(
             moving.join(links, moving.host == links.source)
@@ -61,16 +66,17 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float)
             "ranks",
         )
         parts.append(moving)
-        left = moving.agg(F.sum("rank")).first()[0] or 0.0
+        left = moving.agg(most).first()[0] or 0.0
     total = parts[0]
     for part in parts[1:]:
         total = total.union(part)
     return written(total.groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
 
 
-def shares(links: DataFrame, source: str, target: str) -> DataFrame:
-    out = links.groupBy(source).agg(F.sum("n").alias("all"))
-    return links.join(out, source).select(F.col(source).alias("source"), F.col(target).alias("target"), (F.col("n") / F.col("all")).alias("share"))
+def shares(links: DataFrame) -> DataFrame:
+    """``links`` with the ``share`` that each is of all links of its host ``from``."""
+    out = links.groupBy("from").agg(F.sum("n").alias("all"))
+    return links.join(out, "from").select("from", "to", (F.col("n") / F.col("all")).alias("share"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, damping: float = 0.85, tolerance: float = 0.01, threshold: float = 0.5) -> DataFrame:
@@ -96,8 +102,14 @@ def judge_pages(pages: DataFrame, rules: DataFrame, damping: float = 0.85, toler
         F.avg(F.coalesce(F.col("verdict") == "allow", F.lit(False)).cast("int")).alias("allowed"),
         F.avg(F.coalesce(F.col("verdict") == "block", F.lit(False)).cast("int")).alias("blocked"),
     )
-    trust = spread(by_host.filter("allowed > 0").select("host", F.col("allowed").alias("rank")), shares(links, "from", "to"), damping, tolerance)
-    distrust = spread(by_host.filter("blocked > 0").select("host", F.col("blocked").alias("rank")), shares(links, "to", "from"), damping, tolerance)
+    onward = shares(links).withColumnsRenamed({"from": "source", "to": "target"})
+    trust = spread(by_host.filter("allowed > 0").select("host", F.col("allowed").alias("rank")), onward, damping, tolerance, F.sum("rank"))
+    seeds = by_host.filter("blocked > 0").select("host", F.col("blocked").alias("rank"))
+    # A walk ends at the first blocked page, so a host gets distrust from its links only for its other pages.
+    back = shares(links).join(seeds, F.col("from") == F.col("host"), "left").select(
+        F.col("to").alias("source"), F.col("from").alias("target"), (F.col("share") * (1 - F.coalesce("rank", F.lit(0.0)))).alias("share")
+    )
+    distrust = spread(seeds, back, damping, tolerance, F.max("rank"))
     scores = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full")
     found = F.when(F.col("distrust") - F.col("trust") >= threshold, "block").otherwise("allow")
     return (
