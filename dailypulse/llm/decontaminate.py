@@ -16,8 +16,10 @@ from dailypulse.llm.staging import written
 from dailypulse.operators.joins import join_small
 
 # Places of the words that a seed hashes.  In any 13 places where 11 agree, at least one run
-# of the second mask agrees in full; the first finds items too short for that.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7))
+# of the long mask agrees in full.  Items under 13 words have the short masks, of which at
+# least one run agrees in any 5 to 12 places where enough do.
+LONG_MASKS = ((0, 1, 3, 6, 7),)
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 WINDOW = 13
 SIMILARITY = 0.8
 MIN_WORDS = 5
@@ -30,14 +32,14 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, name: str) -> DataFrame:
+def seeds(texts: DataFrame, name: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """``name``, ``place`` and ``seed`` for each mask at each of the hashed ``words``.  A mask
     that reaches past the end gives none."""
     placed = texts.select(name, "words", F.posexplode_outer("words").alias("place", "first"))
     marked = [
         F.when(F.get("words", F.col("place") + mask[-1]).isNotNull(),
-               F.xxhash64(F.lit(number), "first", *(F.get("words", F.col("place") + k) for k in mask[1:])))
-        for number, mask in enumerate(MASKS)
+               F.xxhash64(F.lit(str(mask)), "first", *(F.get("words", F.col("place") + k) for k in mask[1:])))
+        for mask in masks
     ]
     return placed.select(name, "place", F.explode_outer(F.array(*marked)).alias("seed")).filter("seed is not null")
 
@@ -71,13 +73,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     takes more passes and no more memory.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
-    item_seeds = written(seeds(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-seeds")
+    is_short = F.size("words") < WINDOW
+    item_seeds = written(
+        seeds(items.filter(is_short), "item_id", SHORT_MASKS).union(seeds(items.filter(~is_short), "item_id", LONG_MASKS))
+        .withColumnRenamed("place", "item_place"),
+        "benchmark-seeds",
+    )
+    # Documents are cut only by the masks that some item has.
+    kinds = {row[0] for row in items.select(is_short).distinct().collect()}
+    masks = (SHORT_MASKS if True in kinds else ()) + (LONG_MASKS if kinds != {True} else ())
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     hits = None
     blocks = math.ceil(1.2 * item_seeds.count() / SEEDS_A_BLOCK)
     for block in range(max(1, blocks)):
         part = item_seeds.filter(F.pmod(F.xxhash64("seed", "item_id", "item_place"), F.lit(max(1, blocks))) == block)
-        found = seeds(texts, "doc_id").join(F.broadcast(part), "seed").select(
+        found = seeds(texts, "doc_id", masks).join(F.broadcast(part), "seed").select(
             "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")
         )
         hits = found if hits is None else hits.union(found)
