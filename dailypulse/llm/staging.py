@@ -6,7 +6,8 @@ there instead of computing it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dailypulse.operators.joins import join_small
 from dailypulse.workspace import new_dir
@@ -20,7 +21,29 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row``, written so that each row keeps its number."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Numbered ``docs`` with ``row`` as their doc_id, for operators that tell rows apart by it."""
+    return docs.withColumn("doc_id", F.col("row"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, less the rows whose doc_id is in ``dropped``.  Rows
-    without a doc_id stay."""
-    return join_small(docs, written(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti")
+    """Numbered ``docs`` as they came, less those whose ``row`` is in ``dropped``."""
+    return join_small(docs, written(dropped.select("row").distinct(), "dropped-documents"), "row", "left_anti").drop("row")
+
+
+def all_but_first(docs: DataFrame, copies: DataFrame, *order: Column) -> DataFrame:
+    """The rows to drop so that each group of numbered ``docs`` keeps the first in ``order``.
+
+    ``copies`` has the ``row`` of each member and as ``group`` that of one member, which itself
+    may be missing.  ``order`` may use ``doc_id``; ties go to the smallest ``row``.
+    """
+    copies = written(copies.select("row", "group"), "copies")
+    members = copies.union(copies.select("group", "group")).distinct()
+    named = written(join_small(docs.select("row", "doc_id"), members, "row"), "copies-with-ids")
+    first = named.groupBy("group").agg(F.min_by("row", F.struct(*order, "row")).alias("row"))
+    return named.join(first.select("row"), "row", "left_anti")
