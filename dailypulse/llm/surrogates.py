@@ -97,8 +97,9 @@ def with_surrogates(drawn: DataFrame, key: str) -> DataFrame:
         syllables = F.when(script == of_script, F.array(*map(F.lit, parts))).otherwise(syllables)
     drawn = (
         drawn.withColumns({"digest": digest, "given": given, "syllables": syllables})
-        .withColumn("draws", F.transform(F.sequence(F.lit(0), F.lit(7)), lambda k: F.conv(F.substr("digest", 8 * k + 1, F.lit(8)), 16, 10).cast("bigint")))
-        .withColumn("digits", F.translate(F.concat("digest", F.sha2("digest", 256)), "abcdef", "012345"))
+        .withColumn("long", F.concat("digest", F.sha2("digest", 256)))
+        .withColumn("draws", F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: F.conv(F.substr("long", 8 * k + 1, F.lit(8)), 16, 10).cast("bigint")))
+        .withColumn("digits", F.translate("long", "abcdef", "012345"))
     )
     # Numbers keep their first digit, which in phone numbers belongs to the country.
     number = F.concat(F.substring("entity", 1, 1), F.substr("digits", F.lit(2), F.length("entity") - 1))
@@ -107,7 +108,9 @@ def with_surrogates(drawn: DataFrame, key: str) -> DataFrame:
     # Addresses from 240 on are reserved and belong to nobody.
     address = F.concat_ws(".", (F.get("draws", F.lit(0)) % 16 + 240).cast("string"), *((F.get("draws", F.lit(k)) % 256).cast("string") for k in (1, 2, 3)))
     pick = lambda words, k: F.get(words, (F.get("draws", k) % F.size(words)).cast("int"))
-    family = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: pick("syllables", k)), "")
+    # Each further attempt adds a syllable, so that there are enough names for any number of people.
+    length = F.least(F.col("attempt") + 4, F.lit(15))
+    family = F.array_join(F.transform(F.sequence(F.lit(1), length), lambda k: pick("syllables", k)), "")
     family = F.concat(F.upper(F.substring(family, 1, 1)), F.substr(family, F.lit(2)))
     # A name of one word gets a family name, one of more words also a given name.
     name = F.when(F.size(F.split("entity", " ")) > 2, F.concat_ws(" ", pick("given", F.lit(0)), family)).otherwise(family)

@@ -41,5 +41,13 @@ def test_many_entities_stay_different(spark):
     assert len({r.surrogate for r in got}) == 1000 and not real & {r.surrogate for r in got}
 
 
+def test_names_get_longer_until_all_differ(spark, monkeypatch):
+    # Two syllables make only 16 names of the shortest length.
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "be"])
+    entities = spark.range(300).select(F.lit("name").alias("kind"), F.concat(F.lit("male x"), "id").alias("entity"))
+    got = surrogates.assign(entities, "key").collect()
+    assert len({r.surrogate for r in got}) == len(got) == 300
+
+
 def test_empty_table(spark):
     assert surrogates.replace_personal_data(spark.createDataFrame([], "doc_id bigint, text string"), "key").count() == 0
