@@ -8,7 +8,7 @@ with a real entity draw again, until different entities have different surrogate
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypulse.llm.staging import written
@@ -48,6 +48,7 @@ PATTERNS = {
     "name": r"(?<!\p{L})(?:" + "|".join(t.replace(".", r"\.") for t in ALL_TITLES) + r") " + NAME,
 }
 ANY = "|".join(PATTERNS.values())
+TITLE = "^(?:" + "|".join(t.replace(".", r"\.") for t in ALL_TITLES) + ") "
 
 
 def may_hold_data(text: Column) -> Column:
@@ -84,6 +85,44 @@ def entity_of(kind: Column, mention: Column) -> Column:
     )
 
 
+def pattern_with_names(found: Column) -> Column:
+    """A pattern that also finds names without a title, for a text where ``found`` fit the above.
+
+    These are the names that have a title elsewhere in the text, and their family names.
+    Null if there are none.
+    """
+    names = F.transform(F.filter(found, lambda m: F.regexp_like(m, F.lit(TITLE))), lambda m: F.regexp_replace(m, TITLE, ""))
+    known = F.array_distinct(F.concat(names, F.transform(names, lambda n: F.substring_index(n, " ", -1))))
+    longest_first = F.array_sort(known, lambda a, b: F.length(b) - F.length(a))
+    pattern = F.concat(F.lit(ANY + r"|(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(longest_first, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(known) > 0, pattern)
+
+
+def with_people(names: DataFrame) -> DataFrame:
+    """``names`` with the person that each stands for in its text as ``entity``.
+
+    A family name after a title stands for the last person before it with that family name
+    and gender whose full name is given, or else for the first after it.  A name without a
+    title stands for the person with that name, or else with that family name, found alike.
+    """
+
+    def nearest(person: Column, *same: str) -> Column:
+        text = Window.partitionBy("digest", *same).orderBy("place")
+        whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.coalesce(F.last(person, ignorenulls=True).over(text), F.first(person, ignorenulls=True).over(whole))
+
+    has_title = F.regexp_like("mention", F.lit(TITLE))
+    full = F.when(has_title & F.contains("words", F.lit(" ")), F.col("entity"))
+    return (
+        names.withColumn("gender", F.when(has_title, F.substring_index("entity", " ", 1)))
+        .withColumn("words", F.regexp_replace("entity", "^(female|male) ", ""))
+        .withColumn("family", F.substring_index("words", " ", -1))
+        .withColumn("person", F.when(has_title, F.coalesce(full, nearest(full, "gender", "family"), "entity")))
+        .withColumn("entity", F.coalesce("person", nearest(F.col("person"), "words"), nearest(F.col("person"), "family"), "entity"))
+        .drop("gender", "words", "family", "person")
+    )
+
+
 def with_surrogates(drawn: DataFrame, key: str) -> DataFrame:
     """``drawn`` with the surrogate of each ``entity`` of its ``kind`` at draw number ``attempt``."""
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), "kind", "entity", F.col("attempt").cast("string")), 256)
@@ -163,28 +202,37 @@ def written_like(mention: Column, kind: Column, replacement: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with surrogates, and ``replaced`` mentions of every row.
 
-    Found are e-mail and IP addresses, card, phone and social security numbers, and names
-    after a title.  Takes ``doc_id`` and ``text``; other columns are left out.  Texts without
+    Found are e-mail and IP addresses, card, phone and social security numbers, names after
+    a title, and the same names and family names elsewhere in the text.  Takes ``doc_id`` and ``text``; other columns are left out.  Texts without
     personal data come back as they are; a null text stays null.  Equal texts get equal
     results, whatever their ids.
     """
     rows = docs.select("doc_id", "text")
     has_hint = may_hold_data(F.col("text"))
     digest = F.unhex(F.sha2("text", 256))
+    found = rows.filter(has_hint).select(digest.alias("digest"), "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).filter(F.size("found") > 0)
+    all_found = F.when(F.col("pattern").isNull(), F.col("found")).otherwise(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
     mentions = written(
-        rows.filter(has_hint).select(digest.alias("digest"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("mentions"))
-        .filter(F.size("mentions") > 0).select("digest", F.posexplode("mentions").alias("place", "mention")).distinct()
+        found.withColumn("pattern", pattern_with_names(F.col("found")))
+        .select("digest", "pattern", F.posexplode(all_found).alias("place", "mention"))
+        # One mention of each text keeps the pattern that found them.
+        .withColumn("pattern", F.when(F.col("place") == 0, F.col("pattern"))).distinct()
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("entity", entity_of(F.col("kind"), F.col("mention"))),
         "mentions",
     )
+    mentions = written(mentions.filter("kind != 'name'").union(with_people(mentions.filter("kind = 'name'"))), "mentions-of-people")
     known = assign(mentions.select("kind", "entity").distinct(), key)
+    # A family name alone gets only the family name of the surrogate.
+    is_short = (F.col("kind") == "name") & ~F.contains(F.regexp_replace("mention", TITLE, ""), F.lit(" "))
+    surrogate = F.when(is_short, F.substring_index("surrogate", " ", -1)).otherwise(F.col("surrogate"))
     by_text = (
         mentions.join(known, ["kind", "entity"])
-        .select("digest", "place", written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("new"))
-        .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("new"))
+        .select("digest", "place", "pattern", written_like(F.col("mention"), F.col("kind"), surrogate).alias("new"))
+        .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "new", "pattern"))).alias("all"))
+        .select("digest", F.col("all")["new"].alias("new"), F.coalesce(F.col("all")[0]["pattern"], F.lit(ANY)).alias("pattern"))
     )
-    gaps = F.split("text", ANY, -1)
+    gaps = F.split("text", F.col("pattern"), -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(gaps, F.col("new"), lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
     hinted = rows.filter(has_hint).withColumn("digest", digest).join(by_text, "digest", "left").select(
         "doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),

@@ -33,6 +33,20 @@ def test_mentions_are_replaced_in_their_form(spark):
     assert re.fullmatch(r"господин [А-я]+ [А-я]+ and MR\. wrote\.", got[3].text)
 
 
+def test_names_of_one_person_stay_together(spark):
+    texts = [
+        "Mr. Peter Stone came. Mr. Stone spoke, then Stone left. Peter Stone's dog, Stones and Mrs. Stone stayed.",
+        "Stone knew Mr. Stone before Mr. Paul Stone did; write to Stone@example.org.", "Stone is a word here, ann@example.org.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) came\. Mr\. (\w+) spoke, then (\w+) left\. (\w+) (\w+)'s dog, Stones and Mrs\. (\w+) stayed\.", got[0].text)
+    assert first[1] == first[5] != "Peter" and first[2] == first[3] == first[4] == first[6] != "Stone"
+    assert first[7] not in (first[2], "Stone") and got[0].replaced == 5
+    second = re.fullmatch(r"(\w+) knew Mr\. (\w+) before Mr\. (\w+) (\w+) did; write to user\w+@example\.org\.", got[1].text)
+    assert second[1] == second[2] == second[4] not in ("Stone", first[2]) and got[2].text.startswith("Stone is")
+
+
 def test_many_entities_stay_different(spark):
     # 1,000 of the 10,000 possible numbers of this length draw the same many times over.
     entities = spark.range(1000).select(F.lit("phone").alias("kind"), F.concat(F.lit("1"), F.lpad("id", 4, "0")).alias("entity"))
