@@ -1,6 +1,7 @@
-"""Groups of equal texts, found through an extendible-hash index on shared files.
+"""Groups of equal texts, and an extendible-hash index of them on shared files.
 
-A text's hash says where it belongs: a bucket of the index owns a range of hashes.
+Copies are found by grouping; the index then stores one entry for each group.  A text's
+hash says where it belongs: a bucket of the index owns a range of hashes.
 Starting from one bucket for all, a bucket that holds too much is split in two by the
 next bit of the hash, and the directory of buckets doubles when its deepest bucket is
 split.  One task owns each bucket and chains the different texts of equal hash in it.
