@@ -12,6 +12,7 @@ from dailypulse.llm import (
     decontaminate,
     exact_dedup,
     language_id,
+    line_dedup,
     simhash,
     surrogates,
     token_counts,
@@ -119,3 +120,9 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.explode(F.create_map(*(F.lit(x) for pair in URL_RULES.items() for x in pair))).alias("rule", "verdict")
     )
     return url_filters.judge_pages(read_table(spark, sf_dir, "pages"), rules)
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's lines, those dropped because others repeat them, and a digest of the rest."""
+    found = line_dedup.drop_repeated_lines(documents(spark, sf_dir))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
