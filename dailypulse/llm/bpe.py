@@ -27,6 +27,9 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+# Remembered pairs of tokens take about 100 bytes each.
+PAIRS_HELD = 300_000
+
 # Keys of a trie node beside the bytes that lead on from it.
 ANY_WORD, ENDING = -1, -2
 
@@ -61,7 +64,7 @@ class BytePairCodec:
         parts = {names[a + b]: (names[a], names[b], r) for r, (a, b) in enumerate(merges)}
         self.right_edge = {i: self._edge(i, parts, 1) for i in names.values()}
         self.left_edge = {i: self._edge(i, parts, 0) for i in names.values()}
-        self.stable: dict[tuple[int, int], bool] = {}
+        self.stable: dict[int, bool] = {}
 
     @staticmethod
     def _edge(token: int, parts: dict, side: int) -> list[tuple[int, float]]:
@@ -76,11 +79,12 @@ class BytePairCodec:
     def stays_apart(self, left: int, right: int) -> bool:
         """Whether no merge reaches across the border when ``right`` follows ``left``.
         Of equal merges the leftmost goes first."""
-        known = self.stable.get((left, right))
+        pair = left << 32 | right
+        known = self.stable.get(pair)
         if known is None:
-            if len(self.stable) > 500_000:
+            if len(self.stable) > PAIRS_HELD:
                 self.stable.clear()
-            known = self.stable[left, right] = not any(
+            known = self.stable[pair] = not any(
                 (r := self.rank.get((a, b))) is not None and r < a_used and r <= b_used
                 for a, a_used in self.right_edge[left]
                 for b, b_used in self.left_edge[right]

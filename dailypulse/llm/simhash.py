@@ -69,6 +69,10 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     return map_batches(rows, run, "doc_id bigint, fingerprint bigint")
 
 
+# Each fingerprint becomes 66 index entries, so few of them already make a full task.
+PRINTS_PER_TASK = 20_000
+
+
 def half(value: Column, high: bool) -> Column:
     return F.shiftrightunsigned(value, HALF) if high else value.bitwiseAND(F.lit(HALF_MASK))
 
@@ -146,7 +150,8 @@ def near_components(prints: DataFrame, crowd: int = 64) -> DataFrame:
     members are still in different components, up to ``crowd`` of them are compared with each
     other, and more than that take the longer way that grows with their number alone.
     """
-    entries = variants(prints)
+    tasks = -(-prints.count() // PRINTS_PER_TASK)
+    entries = variants(prints.repartition(max(1, tasks), "fingerprint"))
     shared = written(
         entries.groupBy("key")
         .agg(F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("top"), (F.min(left_out()) == F.max(left_out())).alias("same_bit"))
@@ -182,7 +187,7 @@ def near_duplicates(docs: DataFrame, width: int = 3) -> DataFrame:
     component of such rows alone has no name.
     """
     rows = written(fingerprints(docs, width), "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     reached = near_components(distinct.select("fingerprint"))
     labelled = distinct.join(reached, distinct.fingerprint == reached.node, "left").withColumn(
         "component", F.coalesce("component", "fingerprint")

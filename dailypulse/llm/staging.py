@@ -22,18 +22,21 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row``, written so that each row keeps its number."""
-    return written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    """``docs``, each whole as ``document`` beside a unique ``row``, whatever its columns are called.
+    They are written, so that each keeps its number."""
+    rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    return written(rows, "numbered-documents")
 
 
 def by_row(docs: DataFrame) -> DataFrame:
-    """Numbered ``docs`` with ``row`` as their doc_id, for operators that tell rows apart by it."""
-    return docs.withColumn("doc_id", F.col("row"))
+    """Texts of numbered ``docs`` with ``row`` as doc_id, for operators that tell rows apart by it."""
+    return docs.select(F.col("row").alias("doc_id"), "document.text")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Numbered ``docs`` as they came, less those whose ``row`` is in ``dropped``."""
-    return join_small(docs, written(dropped.select("row").distinct(), "dropped-documents"), "row", "left_anti").drop("row")
+    dropped = written(dropped.select("row").distinct(), "dropped-documents")
+    return join_small(docs, dropped, "row", "left_anti").select("document.*")
 
 
 def all_but_first(docs: DataFrame, copies: DataFrame, *order: Column) -> DataFrame:
@@ -44,6 +47,6 @@ def all_but_first(docs: DataFrame, copies: DataFrame, *order: Column) -> DataFra
     """
     copies = written(copies.select("row", "group"), "copies")
     members = copies.union(copies.select("group", "group")).distinct()
-    named = written(join_small(docs.select("row", "doc_id"), members, "row"), "copies-with-ids")
+    named = written(join_small(docs.select("row", "document.doc_id"), members, "row"), "copies-with-ids")
     first = named.groupBy("group").agg(F.min_by("row", F.struct(*order, "row")).alias("row"))
     return named.join(first.select("row"), "row", "left_anti")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +23,8 @@ ID_TYPE = np.dtype("<u4")
 # A space that another space or the end follows belongs to a longer run of white space.
 RUN_OF_SPACES = re.compile(r" (?=\s|\Z)")
 SLICE_CHARS = 1_000_000
+# What a remembered chunk takes besides its characters and ids: two objects and a place in a table.
+ENTRY_BYTES = 180
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,7 +56,8 @@ class ChunkedEncoder:
 
     ``encode_chunks`` gives the ids of many chunks at once, ``encode_whole`` those
     of one text.  ``special`` strings have ids of their own wherever they stand.
-    At most ``max_chunks`` chunks are remembered; then the memory starts afresh.
+    Chunks are remembered within about ``max_bytes``, in two halves: when the newer one is
+    full, it becomes the older one, and what only that had is forgotten.
     """
 
     def __init__(
@@ -62,12 +65,14 @@ class ChunkedEncoder:
         encode_whole: Callable[[str], bytes],
         encode_chunks: Callable[[list[str]], list[bytes]] | None,
         special: list[str],
-        max_chunks: int = 400_000,
+        max_bytes: int = 60_000_000,
     ):
         self.encode_whole = encode_whole
         self.encode_chunks = encode_chunks
         self.special = special
-        self.max_chunks = max_chunks
+        self.max_bytes = max_bytes
+        self.held_bytes = 0
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         self.after_space: dict[str, bytes] = {}
         self.at_start: dict[str, bytes] = {"": b""}
 
@@ -111,15 +116,29 @@ class ChunkedEncoder:
         return self.at_start[parts[0]] + b"".join([known[p] for p in parts[1:]])
 
     def _learn(self, split: list[list[str]]) -> None:
-        if len(self.after_space) + len(self.at_start) > self.max_chunks:
-            self.after_space, self.at_start = {}, {"": b""}
-        first = {parts[0] for parts in split} - self.at_start.keys()
-        rest = set().union(*(parts[1:] for parts in split)) - self.after_space.keys()
+        """Get the ids of all chunks in ``split`` ready."""
+        if self.held_bytes > self.max_bytes / 2:
+            self.older = self.at_start, self.after_space
+            self.at_start, self.after_space, self.held_bytes = {"": b""}, {}, 0
+        first = self._recall(self.at_start, self.older[0], {parts[0] for parts in split})
+        rest = self._recall(self.after_space, self.older[1], set().union(*(parts[1:] for parts in split)))
         chunks = [*first, *(" " + p for p in rest)]
         if chunks:
             ids = self.encode_chunks(chunks)
-            self.at_start.update(zip(first, ids))
-            self.after_space.update(zip(rest, ids[len(first):]))
+            self._remember(self.at_start, zip(first, ids))
+            self._remember(self.after_space, zip(rest, ids[len(first):]))
+
+    def _recall(self, known: dict[str, bytes], older: dict[str, bytes], parts: set[str]) -> set[str]:
+        """Take ``parts`` over from the older half of the memory and return those it lacks."""
+        missing = parts - known.keys()
+        found = missing & older.keys()
+        self._remember(known, ((p, older[p]) for p in found))
+        return missing - found
+
+    def _remember(self, known: dict[str, bytes], ids: Iterable[tuple[str, bytes]]) -> None:
+        for part, part_ids in ids:
+            known[part] = part_ids
+            self.held_bytes += len(part) + len(part_ids) + ENTRY_BYTES
 
 
 def starts_words_at_spaces(config: dict) -> bool:
