@@ -20,7 +20,7 @@ from dailypulse.sources.tables import read_table
 def drop_texts_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told, which takes at least one letter."""
     docs = numbered(docs)
-    found = language_id.identify(by_row(docs), language_id.learn(docs, F.lit(True)))
+    found = language_id.identify(by_row(docs), language_id.learn(docs.select("document.*"), F.lit(True)))
     return without(docs, found.filter(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("row")))
 
 
