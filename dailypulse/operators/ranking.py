@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from dailypulse.operators.joins import join_bounded
 from dailypulse.workspace import new_dir
 
+
 def with_position(
     df: DataFrame,
     order: list[str],
     pos_col: str = "pos",
     rows_per_range: int = 1_000_000,
+    pos_type: str = "int",
 ) -> DataFrame:
     """Add the 0-based position of each row under ascending ``order``, nulls last.
 
@@ -53,7 +55,7 @@ def with_position(
     )
     return (
         join_bounded(ranged, starts, "__range", ranges)
-        .withColumn(pos_col, (F.col("__start") + F.col("__local")).cast("int"))
+        .withColumn(pos_col, (F.col("__start") + F.col("__local")).cast(pos_type))
         .drop("__range", "__local", "__start")
     )
 

@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailypulse import DAU_GROUP, LAUNCH_TOPIC, storage
 from dailypulse.functions import logs, time
-from dailypulse.operators.records import with_route
+from dailypulse.operators import dau
+from dailypulse.operators.records import keep_where, valid_launches, with_route
 from dailypulse.plans.activity import ROUTE_SQL_EXPR
 from dailypulse.sources.landing import read_landing
+from dailypulse.sources import topics
 from dailypulse.sources.tables import table_path
-from dailypulse.workspace import new_dir
+from dailypulse.streaming.dau import batch_ranges, commit
+from dailypulse.workspace import new_dir, staged
 
 QUARANTINE = "quarantine"
 
@@ -71,7 +75,7 @@ def log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish routable bodies unchanged to the topic store (append only)."""
     out = new_dir(spark, "topics")
-    bodies = routed(log_ingest(spark, base_dir)).filter(F.col("topic").isNotNull())
+    bodies = keep_where(routed(log_ingest(spark, base_dir)), F.col("topic").isNotNull())
     bodies.select("topic", "value").write.mode("append").partitionBy("topic").parquet(out)
     return spark.read.schema("value STRING, topic STRING").parquet(out).select("topic", "value")
 
@@ -99,3 +103,44 @@ def log_collect(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_dir(spark, "collector")
     run_collector(spark, log_ingest(spark, base_dir), out)
     return read_store(spark, f"{out}/store")
+
+
+def collect_into_topics(bodies: DataFrame, out: str, number: int, partitions: int = 4) -> None:
+    """Archive ``bodies`` and publish them as topic records that consumers can read.
+
+    ``number`` counts the collector's runs from 0; running one again replaces its own output.
+    Bodies without a topic go to the quarantine, with their route as the reason.
+    """
+    archive(bodies, f"{out}/archive/run={number}", mode="overwrite")
+    found = staged(routed(bodies), "routed")
+    rejected = found.filter(F.col("topic").isNull()).select("received_at", "value", F.col("route").alias("reason"))
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine/run={number}")
+    routable = found.filter(F.col("topic").isNotNull()).withColumnRenamed("received_at", "record_time")
+    topics.publish(routable, f"{out}/topics", number, partitions)
+
+
+def collect_to_daily(spark: SparkSession, base_dir: str, partitions: int = 4) -> DataFrame:
+    """From raw logs to daily rows: every published record, and whether it is the first launch
+    of its device and day.
+
+    Logs are published in two runs, the earlier half of the time span first.  The daily job
+    then reads the launch topic, writes the daily table and commits the offsets it read.
+    """
+    out = new_dir(spark, "collect_to_daily")
+    bodies = log_ingest(spark, base_dir)
+    micros = F.unix_micros("received_at")
+    middle = bodies.agg(F.floor((F.min(micros) + F.max(micros)) / 2)).first()[0] or 0
+    for number, half in enumerate((micros <= middle, micros > middle)):
+        collect_into_topics(bodies.filter(half), out, number, partitions)
+
+    records = topics.read_published(spark, f"{out}/topics")
+    first = staged(dau.first_launches(valid_launches(records, dedup=False)), "first-launches")
+    storage.write_version(dau.as_daily_rows(first), f"{out}/daily", 1, 0)
+    launches = records.filter(F.col("topic") == LAUNCH_TOPIC)
+    commit(batch_ranges(launches, LAUNCH_TOPIC, DAU_GROUP, 0), f"{out}/commits", 0)
+
+    kept = first.select(F.lit(LAUNCH_TOPIC).alias("topic"), "partition", "offset", F.lit(True).alias("in_daily"))
+    return records.join(kept, ["topic", "partition", "offset"], "left").select(
+        F.col("record_time").alias("received_at"), "value", "topic", "partition", "offset",
+        F.coalesce("in_daily", F.lit(False)).alias("in_daily"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK_KEY = "dailypulse.work.fallback"
 
@@ -34,3 +34,11 @@ def work_root(spark: SparkSession) -> str:
 def new_dir(spark: SparkSession, label: str) -> str:
     """A folder no earlier run used, for one job's outputs."""
     return f"{work_root(spark)}/dailypulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` after writing it to a new folder, so that later steps read it instead of
+    computing it again."""
+    path = new_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
