@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dailypulse import storage
 from dailypulse.functions import labels, logs
+from dailypulse.live_table import LiveTable
 from dailypulse.operators import daily_table, dau, records
 from dailypulse.plans import activity
 from dailypulse.schemas import DAILY_COLUMNS, DAU_COLUMNS
@@ -55,6 +56,15 @@ FROM (
 WHERE rn = 1
 """
 
+DAU_COMPACT_LIVE_SQL = """
+WITH newest AS (SELECT max((run_id, batch_id)) AS version FROM dau_writes)
+SELECT write_seq, run_id, batch_id, day, mid, uid, ar, ch, vc, dt, hr, mi, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY day, mid, (run_id, batch_id) = (SELECT version FROM newest)
+                               ORDER BY run_id DESC, batch_id DESC, write_seq DESC) AS place
+  FROM dau_writes)
+WHERE place = 1 OR (run_id, batch_id) = (SELECT version FROM newest)
+"""
+
 DAU_INCREMENTAL_SQL = (
     "WITH valid AS (" + activity.VALID_LAUNCHES_SQL + ") "
     """
@@ -205,6 +215,15 @@ def dau_compact(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.read_by_day(spark, out, DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
 
+def dau_compact_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row left in the live table after a compaction that its stream need not stop for."""
+    table = LiveTable(spark, new_dir(spark, "daily_live"))
+    table.load(dau_writes(spark, base_dir))
+    table.compact()
+    table.clear_merged()
+    return table.read()
+
+
 def dau_rebuild_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the partitions of every rebuilt day; leave other days untouched."""
     out = new_dir(spark, "daily_rebuilt")

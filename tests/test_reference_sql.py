@@ -41,6 +41,8 @@ CASES = [
     (daily.dau_table_audit, daily.DAU_TABLE_AUDIT_SQL, ["day", "rows", "keys", "rewritten", "misfiled", "anonymous"]),
     (daily.write_counts, daily.WRITE_COUNTS_SQL, ["run_id", "batch_id", "day", "collection", "rows"]),
     (daily.dau_compact, daily.DAU_COMPACT_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
+    (daily.dau_compact_live, daily.DAU_COMPACT_LIVE_SQL,
+     ["write_seq", "run_id", "batch_id", "day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
     (daily.dau_incremental, daily.DAU_INCREMENTAL_SQL, ["day", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts"]),
     (movies.search_sort, movies.SEARCH_SORT_SQL, ["pos", "_id", "doubanScore"]),
     (movies.search_page, movies.SEARCH_PAGE_SQL, ["pos", "_id", "name", "doubanScore"]),

@@ -69,12 +69,10 @@ def test_dau_stream_emits_each_key_once_and_resumes(spark, tmp_path):
     ], ENVELOPE)
     # micro-batch 2: d on day 3 is on time
     _write(src, 2, [_rec(5, _launch("d", day3 - timedelta(hours=20)), day3)], ENVELOPE)
-    # micro-batch 3: c on day 1 is more than 26 h behind day 3, which an earlier batch
-    # already made the watermark of the previous batch, so it is dropped as late
+    # micro-batch 3: c on day 1 is more than 26 h behind day 3 and dropped as late
     _write(src, 3, [_rec(6, _launch("c", day1), day3)], ENVELOPE)
-    query = dau_job.start(spark, src, out, max_files_per_trigger=1)
-    query.awaitTermination()
-    assert dau_job.late_drops(query) == 1
+    progress = dau_job.run(spark, src, out, max_files_per_trigger=1)
+    assert [(r.batch_id, r.late) for r in progress.collect() if r.late] == [(3, 1)]
 
     # stop and restart with one more file: only its new key is added
     _write(src, 4, [_rec(7, _launch("a", day3), day3), _rec(8, _launch("e", day3), day3)], ENVELOPE)
