@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailypulse.operators.ranking import with_position
-from dailypulse.workspace import new_dir
+from dailypulse.workspace import new_dir, staged
 
 HOUR_SECONDS = 3600
 ROWS_PER_FILE = 2_000_000
@@ -24,24 +24,41 @@ def slice_start(record_time: Column, hours: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(record_time) / (seconds * 1_000_000)) * seconds)
 
 
-def deliver(records: DataFrame, folder: str, hours: int) -> int:
-    """Write ``records`` below ``folder`` in slices and return how many files each one has.
+def deliver(records: DataFrame, hours: int) -> tuple[str, int]:
+    """Write ``records``, which have a ``record_time``, partition and offset, in slices to a new
+    folder.  Returns the folder and how many files each slice has."""
+    spark: SparkSession = records.sparkSession
+    rows = staged(records.withColumn("slice", F.unix_seconds(slice_start(F.col("record_time"), hours))), "timed-records")
+    sizes = {r["slice"]: r["count"] for r in rows.groupBy("slice").count().collect()}
+    folder = new_dir(spark, "slices")
+    if not sizes:
+        records.limit(0).write.parquet(folder)
+        return folder, 1
+    if sum(sizes.values()) <= ROWS_PER_FILE:
+        # One task finishes a slice's file before it opens the next.
+        rows.repartition(1).sortWithinPartitions("slice").write.partitionBy("slice").parquet(folder)
+        if in_order(spark.read.option("basePath", folder).parquet(folder)):
+            return folder, 1
+        folder = new_dir(spark, "slices")
+    return folder, one_by_one(rows, sizes, folder)
+
+
+def in_order(slices: DataFrame) -> bool:
+    """Whether each slice's file is newer than those of earlier slices."""
+    times = slices.groupBy("slice").agg(F.max("_metadata.file_modification_time").alias("written")).orderBy("slice").collect()
+    return all(a["written"] < b["written"] for a, b in zip(times, times[1:]))
+
+
+def one_by_one(rows: DataFrame, sizes: dict[int, int], folder: str) -> int:
+    """Write each slice by a job of its own and return how many files each one has.
 
     Rows are dealt out in turn in order of time, so every slice fills all its files.
     """
-    spark: SparkSession = records.sparkSession
     # Numbered by place in time; copies of a record may take each other's place.
-    timed = with_position(records, ["record_time", "partition", "offset"], "place", pos_type="bigint")
-    path = new_dir(spark, "slices")
-    timed.withColumn("slice", F.unix_seconds(slice_start(F.col("record_time"), hours))).write.partitionBy("slice").parquet(path)
-    stored = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in timed.schema)}, slice BIGINT").parquet(path)
-    sizes = {r["slice"]: r["count"] for r in stored.groupBy("slice").count().collect()}
-    if not sizes:
-        records.limit(0).write.mode("append").parquet(folder)
-        return 1
+    placed = staged(with_position(rows, ["record_time", "partition", "offset"], "place", pos_type="bigint"), "placed-records", "slice")
     files = min(-(-max(sizes.values()) // ROWS_PER_FILE), min(sizes.values()))
     for start in sorted(sizes):
-        part = stored.filter(F.col("slice") == start).select(*records.columns, "place")
+        part = placed.filter(F.col("slice") == start).drop("slice")
         dealt = part.coalesce(1) if files == 1 else part.repartitionById(files, (F.col("place") % files).cast("int"))
         dealt.drop("place").write.mode("append").parquet(folder)
     return files

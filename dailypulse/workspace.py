@@ -36,9 +36,9 @@ def new_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/dailypulse/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """``df`` after writing it to a new folder, so that later steps read it instead of
     computing it again."""
     path = new_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
