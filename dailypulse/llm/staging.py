@@ -13,19 +13,19 @@ from dailypulse.operators.joins import join_small
 from dailypulse.workspace import new_dir
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` after writing it to a new folder of the shared work folder."""
     spark: SparkSession = df.sparkSession
     path = new_dir(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs``, each whole as ``document`` beside a unique ``row``, whatever its columns are called.
-    They are written, so that each keeps its number."""
+    They are written, so that each keeps its number, and packed tightly, as they hold whole texts."""
     rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
-    return written(rows, "numbered-documents")
+    return written(rows, "numbered-documents", "zstd")
 
 
 def by_row(docs: DataFrame) -> DataFrame:
