@@ -1,30 +1,17 @@
-"""Exact replay of micro-batch decisions over a recorded topic, as one batch job.
+"""First launches by micro-batch of a recorded topic, as one batch job.
 
-A consumer that reads a topic in fixed time slices of broker time makes
-decisions that depend only on which slice a record falls in:
-
-* a seen set without expiry emits a (dt, mid) in the first slice holding it;
-* an event-time watermark for slice k is the largest event time of slices
-  before k minus the allowed lateness, and rows below it are dropped;
-* state evicted once the watermark passes a day can never be hit again by a
-  non-late row of that day, because the lateness exceeds a day.
-
-So the streamed result equals plain aggregates over (slice, key): no slice is
-processed in a driver loop and no key's history is sorted in one task.  The
-per-slice watermark is a running maximum over one row per slice.  The streaming
-jobs in ``dailypulse.streaming`` run the same decisions live.
+A seen set without expiry emits a (dt, mid) in the first slice of broker time that holds it.
+So the result is a plain aggregate over (slice, key): no slice is processed in a driver loop
+and no key's history is sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailypulse.functions import time
 
-HOUR_MS = 3_600_000
-LATENESS_MS = 26 * HOUR_MS
-
 _DAU_ROW = ["uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset"]
 
 
@@ -54,64 +41,3 @@ def first_slice_rows(valid: DataFrame) -> DataFrame:
         "slice", "mid", "r.uid", "r.ar", "r.ch", "r.vc", "dt", "r.hr",
         F.lit("00").alias("mi"), "r.ts", "r.partition", "r.offset",
     )
-
-
-def watermarks(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Per slice holding launches: the watermark in force when it is processed.
-
-    It is the largest ts of all earlier slices minus ``lateness_ms`` (null for
-    the first slice).  The running maximum runs over one row per slice.
-    """
-    per_slice = valid.groupBy("slice").agg(F.max("ts").alias("slice_max"))
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    return per_slice.select(
-        "slice", (F.max("slice_max").over(earlier) - F.lit(lateness_ms)).alias("watermark")
-    )
-
-
-def mark_late(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Add ``watermark`` and ``late`` (ts strictly below the slice's watermark).
-
-    The watermark table has one row per slice, so its size follows the length
-    of the replayed period, not the data volume.  It is an aggregate stage, so
-    adaptive execution measures its real size before the join and broadcasts
-    it only when it is under the broadcast threshold; counting it first would
-    parse the topic one extra time.
-    """
-    marks = watermarks(valid, lateness_ms)
-    return valid.join(marks, "slice").withColumn(
-        "late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False))
-    )
-
-
-def deduplicated(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Keys emitted by a watermarked streaming dedup on (dt, mid)."""
-    on_time = mark_late(valid, lateness_ms).filter(~F.col("late")).drop("watermark", "late")
-    return first_slice_rows(on_time)
-
-
-def late_launches(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Valid launches a watermarked stream refuses, with the watermark that refused them."""
-    return mark_late(valid, lateness_ms).filter(F.col("late")).select(
-        "partition", "offset", "mid", "dt", "ts", "watermark"
-    )
-
-
-def late_counts(valid: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Late launches dropped per slice."""
-    return mark_late(valid, lateness_ms).groupBy("slice").agg(
-        F.count(F.when(F.col("late"), 1)).alias("dropped")
-    )
-
-
-def slice_offset_ranges(records: DataFrame, slice_ms: int) -> DataFrame:
-    """Per (slice, partition): the [from, until) range and distinct records read."""
-    per_offset = records.select("slice", "partition", "offset").distinct()
-    return per_offset.groupBy("slice", "partition").agg(
-        F.min("offset").alias("from_offset"),
-        (F.max("offset") + 1).alias("until_offset"),
-        F.count(F.lit(1)).alias("records"),
-    ).select(
-        slice_start(slice_ms).alias("batch_start"), "partition",
-        "from_offset", "until_offset", "records",
-    )

@@ -17,61 +17,15 @@ from dailypulse.workspace import new_dir
 FIVE_SECONDS_MS = 5_000
 
 
-def _sliced_launches(spark: SparkSession, base_dir: str, slice_ms: int, dedup: bool) -> DataFrame:
-    return replay.with_slice(activity.launches(spark, base_dir, dedup=dedup), slice_ms)
-
-
 def dau_replay_batches(spark: SparkSession, base_dir: str, slice_ms: int = FIVE_SECONDS_MS) -> DataFrame:
     """Each (dt, mid) with the start of the first five-second batch holding it."""
-    first = replay.first_slice_rows(_sliced_launches(spark, base_dir, slice_ms, dedup=False))
+    first = replay.first_slice_rows(replay.with_slice(activity.launches(spark, base_dir, dedup=False), slice_ms))
     return first.select(
         replay.slice_start(slice_ms).alias("batch_start"),
         "mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts",
     )
 
 
-def stream_dau_dedup(spark: SparkSession, base_dir: str, slice_ms: int = replay.HOUR_MS) -> DataFrame:
-    valid = _sliced_launches(spark, base_dir, slice_ms, dedup=False)
-    return replay.deduplicated(valid).select("mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts")
-
-
-def stream_state_expiry(spark: SparkSession, base_dir: str, slice_ms: int = replay.HOUR_MS) -> DataFrame:
-    valid = _sliced_launches(spark, base_dir, slice_ms, dedup=True)
-    return replay.late_launches(valid)
-
-
-def stream_late_counts(spark: SparkSession, base_dir: str, slice_ms: int = replay.HOUR_MS) -> DataFrame:
-    """Late launches dropped per hourly batch."""
-    valid = _sliced_launches(spark, base_dir, slice_ms, dedup=True)
-    return replay.late_counts(valid).select(replay.slice_start(slice_ms).alias("batch_start"), "dropped")
-
-
-def stream_dau_count(spark: SparkSession, base_dir: str, slice_ms: int = replay.HOUR_MS) -> DataFrame:
-    emitted = replay.deduplicated(_sliced_launches(spark, base_dir, slice_ms, dedup=False))
-    return emitted.groupBy("dt").agg(F.count(F.lit(1)).alias("devices"))
-
-
-def stream_running_counts(spark: SparkSession, base_dir: str, slice_ms: int = replay.HOUR_MS) -> DataFrame:
-    """Devices per dt after each batch: the running count a live dashboard shows."""
-    emitted = replay.deduplicated(_sliced_launches(spark, base_dir, slice_ms, dedup=False))
-    per_batch = emitted.groupBy("slice", "dt").agg(F.count(F.lit(1)).alias("new_devices"))
-    from pyspark.sql import Window
-
-    running = F.sum("new_devices").over(
-        Window.partitionBy("dt").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return per_batch.select(
-        replay.slice_start(slice_ms).alias("batch_start"), "dt", running.alias("devices")
-    )
-
-
-def stream_offset_ledger(spark: SparkSession, base_dir: str, slice_ms: int = replay.HOUR_MS) -> DataFrame:
-    launches_topic = activity.records.of_topic(activity.topic_records(spark, base_dir))
-    return replay.slice_offset_ranges(replay.with_slice(launches_topic, slice_ms), slice_ms)
-
-
-
-
 def dau_wallclock_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launches a per-day seen set with a 24-hour wall-clock lifetime would emit.
 

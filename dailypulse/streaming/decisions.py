@@ -20,8 +20,8 @@ PARSED = (
 )
 DECISIONS = f"{PARSED}, emitted BOOLEAN, watermark BIGINT, batch BIGINT"
 LATENESS_MS = 26 * 3_600_000
-IS_LATE = F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False))
-IS_VALID = F.col("reject").isNull() & ~F.col("emitted")
+IS_LATE = "coalesce(ts < watermark, false)"
+IS_VALID = "reject IS NULL AND NOT emitted"
 
 
 def read_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ class Sink:
             self.newest, self.started = before.filter(IS_VALID).agg(F.max("ts")).first()[0], True
         mark = None if self.newest is None else self.newest - LATENESS_MS
         seen = Observation()
-        rows = batch.withColumn("watermark", F.lit(mark).cast("bigint")).observe(seen, F.max(F.when(IS_VALID, F.col("ts"))).alias("newest"))
+        rows = batch.withColumn("watermark", F.lit(mark).cast("bigint")).observe(seen, F.max(F.when(F.expr(IS_VALID), F.col("ts"))).alias("newest"))
         rows.write.mode("overwrite").parquet(f"{self.root}/batch={number}")
         self.newest = max((t for t in (self.newest, seen.get["newest"]) if t is not None), default=None)
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
-from dailypulse.plans import activity, collector, daily, movies, topics
+from dailypulse.plans import activity, collector, daily, movies, topics, usage
 
 TABLES = ["topic_records", "offset_ledger", "app_logs", "dau_writes", "movies", "movie_puts", "search_requests"]
 
@@ -71,6 +72,9 @@ CASES = [
     (movies.search_source, movies.SEARCH_MATCH_SQL, ["_id", "id", "name", "doubanScore"]),
     (movies.search_bool_requested, movies.SEARCH_BOOL_SQL, ["_id", "name", "doubanScore"]),
     (movies.search_top_k, movies.SEARCH_TOP_K_SQL, ["pos", "_id", "name", "doubanScore"]),
+    (usage.launch_sessions, usage.LAUNCH_SESSIONS_SQL, ["mid", "started", "events", "last_event"]),
+    (usage.release_errors, usage.RELEASE_ERRORS_SQL,
+     ["dt", "vc", "devices", "error_logs", "error_devices", "error_free_share"]),
     (movies.doc_search_where, movies.DOC_SEARCH_WHERE_SQL, ["pos", "_id", "name", "doubanScore"]),
 ]
 
@@ -91,7 +95,7 @@ def duck(tables):
 
 def _rows(df: pd.DataFrame, cols):
     return sorted(
-        (tuple(None if pd.isna(v) else (int(v) if isinstance(v, float) and v.is_integer() else v) for v in r)
+        (tuple(None if pd.isna(v) else (int(v) if isinstance(v, np.integer | float) and v == int(v) else v) for v in r)
          for r in df[cols].itertuples(index=False)),
         key=repr,
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from dailypulse import LAUNCH_TOPIC, storage
@@ -14,21 +15,22 @@ from dailypulse.schemas import TOPIC_RECORDS
 from dailypulse.sources.tables import read_table
 from dailypulse.streaming import dau as dau_job
 from dailypulse.streaming import slices
+from stream_rules import HOUR_MS, deduplicated, late_counts, late_launches
 
-DAY_MS = 24 * replay.HOUR_MS
+DAY_MS = 24 * HOUR_MS
 
 
 def test_live_job_drops_and_emits_what_the_rules_say(spark, data_root, tmp_path):
     launches = records.of_topic(read_table(spark, f"{data_root}/sf0.01", "topic_records"))
-    files = slices.deliver(launches, f"{tmp_path}/topic", 24)
-    progress = dau_job.run(spark, f"{tmp_path}/topic", str(tmp_path), max_files_per_trigger=files).collect()
+    topic, files = slices.deliver(launches, 24)
+    progress = dau_job.run(spark, topic, str(tmp_path), max_files_per_trigger=files).collect()
     valid = replay.with_slice(records.valid_launches(launches, dedup=False), DAY_MS)
-    emitted = replay.deduplicated(valid)
+    emitted = deduplicated(valid)
     slice_numbers = sorted(r["slice"] for r in replay.with_slice(launches, DAY_MS).select("slice").distinct().collect())
     table = storage.read_versions(spark, f"{tmp_path}/table").select("batch_id", "dt", "mid").collect()
     expected = [(slice_numbers.index(r.slice), r.dt, r.mid) for r in emitted.select("slice", "dt", "mid").collect()]
     assert Counter(map(tuple, table)) == Counter(expected)
-    late = {slice_numbers.index(r.slice): r.dropped for r in replay.late_counts(valid).collect()}
+    late = {slice_numbers.index(r.slice): r.dropped for r in late_counts(valid).collect()}
     assert {r.batch_id: r.late for r in progress if r.late} == {k: n for k, n in late.items() if n} != {}
     assert sum(r.input_rows for r in progress) == launches.count()
 
@@ -37,10 +39,10 @@ def test_slices_of_several_files_stay_whole_and_in_order(spark, tmp_path, monkey
     monkeypatch.setattr(slices, "ROWS_PER_FILE", 10)
     start = datetime(2024, 3, 5, tzinfo=timezone.utc)
     rows = [(LAUNCH_TOPIC, 0, k, "x", start + timedelta(minutes=7 * k)) for k in range(200)]
-    files = slices.deliver(spark.createDataFrame(rows, TOPIC_RECORDS), f"{tmp_path}/topic", 6)
+    topic, files = slices.deliver(spark.createDataFrame(rows, TOPIC_RECORDS), 6)
     assert files > 1
     seen = []
-    stream = spark.readStream.schema(TOPIC_RECORDS).option("maxFilesPerTrigger", files).parquet(f"{tmp_path}/topic")
+    stream = spark.readStream.schema(TOPIC_RECORDS).options(maxFilesPerTrigger=files, recursiveFileLookup=True).parquet(topic)
     query = stream.writeStream.foreachBatch(
         lambda batch, number: seen.append(sorted(r["offset"] for r in batch.collect()))
     ).option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
@@ -56,3 +58,32 @@ def test_latency_report_counts_every_record(spark, data_root):
     expected = {r["s"]: r["count"] for r in starts.collect()}
     assert len(found) == len(expected) and sorted(r.input_rows for r in found) == sorted(expected.values())
     assert all(r.processing_ms >= 1 and abs(r.rows_per_second - 1000 * r.input_rows / r.processing_ms) < 1e-6 for r in found)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_reports_of_the_stream_follow_its_rules(spark, data_root, tables):
+    """With a micro-batch for each day, which is quicker than one for each hour."""
+    base = f"{data_root}/{tables}"
+    launches = records.of_topic(read_table(spark, base, "topic_records"))
+    valid = replay.with_slice(records.valid_launches(launches), DAY_MS)
+    emitted = deduplicated(valid)
+
+    def rows(df):
+        return Counter(map(tuple, df.collect()))
+
+    key = ["dt", "mid"]
+    assert rows(streams.stream_dau_dedup(spark, base, 24).select(*key)) == rows(emitted.select(*key))
+    assert rows(streams.stream_dau_count(spark, base, 24)) == rows(emitted.groupBy("dt").count())
+    assert rows(streams.stream_state_expiry(spark, base, 24)) == rows(late_launches(valid))
+    start = replay.slice_start(DAY_MS)
+    assert rows(streams.stream_late_counts(spark, base, 24)) == rows(late_counts(valid).select(start, "dropped"))
+
+    running = {(r.batch_start, r.dt): r.devices for r in streams.stream_running_counts(spark, base, 24).collect()}
+    first = emitted.select(start.alias("start"), "dt").collect()
+    assert running == {(r.start, r.dt): sum(o.dt == r.dt and o.start <= r.start for o in first) for r in first}
+
+    offsets = {}
+    for r in replay.with_slice(launches, DAY_MS).select(start.alias("start"), "partition", "offset").collect():
+        offsets.setdefault((r.start, r.partition), set()).add(r.offset)
+    ledger = {(r.batch_start, r.partition): tuple(r)[2:] for r in streams.stream_offset_ledger(spark, base, 24).collect()}
+    assert ledger == {k: (min(v), max(v) + 1, len(v)) for k, v in offsets.items()}
