@@ -42,18 +42,22 @@ NAME = r"\p{Lu}\p{L}+(?:[-' ]\p{Lu}\p{L}+){0,2}"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
+    "address6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])",
+    "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?![\p{L}\d])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?<![\d.-])(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}(?![\d-])|(?<![\d.-])0\d{2,4} \d{3,4} \d{3,4}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": r"(?<!\p{L})(?:" + "|".join(t.replace(".", r"\.") for t in ALL_TITLES) + r") " + NAME,
 }
+NUMBERS = ["account", "card", "phone", "social"]
 ANY = "|".join(PATTERNS.values())
 TITLE = "^(?:" + "|".join(t.replace(".", r"\.") for t in ALL_TITLES) + ") "
 
 
 def may_hold_data(text: Column) -> Column:
     """False for texts without any of the above, found by a much quicker search."""
-    found = F.contains(text, F.lit("@")) | F.regexp_like(text, F.lit(r"\d[\d.() -]{6}"))
+    found = F.contains(text, F.lit("@")) | F.regexp_like(text, F.lit(r"\d[\d.() -]{6}|[0-9A-Fa-f]:[0-9A-Fa-f]{1,4}:"))
     for title in ALL_TITLES:
         found = found | F.contains(text, F.lit(title + " "))
     return F.coalesce(found, F.lit(False))
@@ -63,10 +67,13 @@ def kind_of(mention: Column) -> Column:
     """Which of the patterns a found mention fits."""
     return (
         F.when(F.contains(mention, F.lit("@")), "email")
-        .when(F.regexp_like(mention, F.lit(r"^\d+\.\d+\.")), "address")
+        .when(F.contains(mention, F.lit(":")), "address6")
+        .when(F.regexp_like(mention, F.lit(r"^\d+\.\d+\.\d+\.")), "address")
         .when(F.regexp_like(mention, F.lit(r"^[+(]")), "phone")
-        .when(F.regexp_like(mention, F.lit(r"^\d{3}-")), "social")
-        .when(F.regexp_like(mention, F.lit(r"^\d")), "card")
+        .when(F.regexp_like(mention, F.lit(r"^\d{3}-\d{2}-")), "social")
+        .when(F.regexp_like(mention, F.lit(r"^[A-Z]{2}\d")), "account")
+        .when(F.regexp_like(mention, F.lit(r"^(?:\d[ -]?){16}$")), "card")
+        .when(F.regexp_like(mention, F.lit(r"^\d")), "phone")
         .otherwise("name")
     )
 
@@ -79,7 +86,7 @@ def entity_of(kind: Column, mention: Column) -> Column:
     name = F.lower(F.regexp_replace(mention, f"^(?:{titles}) ", ""))
     gender = F.when(F.regexp_like(mention, F.lit(f"^(?:{female}) ")), "female").otherwise("male")
     return (
-        F.when(kind.isin("card", "phone", "social"), F.regexp_replace(mention, r"\D", ""))
+        F.when(kind.isin(*NUMBERS), F.regexp_replace(mention, r"\D", ""))
         .when(kind == "name", F.concat(gender, F.lit(" "), name))
         .otherwise(F.lower(mention))
     )
@@ -146,6 +153,8 @@ def with_surrogates(drawn: DataFrame, key: str) -> DataFrame:
     email = F.concat(F.lit("user"), F.substring("digits", 1, 9), again, F.lit("@example."), F.regexp_extract("entity", r"[^.]+$", 0))
     # Addresses from 240 on are reserved and belong to nobody.
     address = F.concat_ws(".", (F.get("draws", F.lit(0)) % 16 + 240).cast("string"), *((F.get("draws", F.lit(k)) % 256).cast("string") for k in (1, 2, 3)))
+    # This prefix is reserved for examples.
+    address6 = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring("long", 4 * k + 1, 4)) for k in range(6)))
     pick = lambda words, k: F.get(words, (F.get("draws", k) % F.size(words)).cast("int"))
     # Each further attempt adds a syllable, so that there are enough names for any number of people.
     length = F.least(F.col("attempt") + 4, F.lit(15))
@@ -153,33 +162,39 @@ def with_surrogates(drawn: DataFrame, key: str) -> DataFrame:
     family = F.concat(F.upper(F.substring(family, 1, 1)), F.substr(family, F.lit(2)))
     # A name of one word gets a family name, one of more words also a given name.
     name = F.when(F.size(F.split("entity", " ")) > 2, F.concat_ws(" ", pick("given", F.lit(0)), family)).otherwise(family)
-    found = F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", address).when(F.col("kind") == "name", name).otherwise(number)
+    found = F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", address).when(F.col("kind") == "address6", address6).when(F.col("kind") == "name", name).otherwise(number)
     return drawn.select("kind", "entity", "attempt", found.alias("surrogate"))
 
 
-def assign(entities: DataFrame, key: str, attempts: int = 20) -> DataFrame:
+def told_apart_by(name: str) -> Column:
+    """What must differ between entities of a ``kind``: of people the family name, which may stand alone."""
+    return F.when(F.col("kind") == "name", F.substring_index(name, " ", -1)).otherwise(F.col(name))
+
+
+def assign(entities: DataFrame, key: str, attempts: int = 200) -> DataFrame:
     """A surrogate for each distinct ``kind`` and ``entity``, different for all of a kind.
 
-    Of entities that draw the same, the first keeps it.  A draw that is a real entity of
-    the kind is given up as well.
+    Different people also get different family names.  Of entities that draw the same, the
+    first keeps it.  A draw that is a real entity of the kind, or a real family name, is given
+    up as well.  Only numbers so dense that they leave no room for others can run out of draws.
     """
-    real = entities.select("kind", F.regexp_replace("entity", "^(female|male) ", "").alias("surrogate_entity"))
+    real = entities.select("kind", told_apart_by("entity").alias("real")).distinct()
     drawn = entities.withColumn("attempt", F.lit(0))
     for _ in range(attempts):
-        drawn = written(with_surrogates(drawn, key), "surrogates")
-        holder = drawn.groupBy("kind", "surrogate").agg(F.min_by("entity", F.struct("attempt", "entity")).alias("holder"), F.count(F.lit(1)).alias("n"))
-        taken = holder.filter("n > 1").select("kind", "surrogate", "holder").union(
-            holder.join(real.distinct(), (holder.kind == real.kind) & (F.lower(holder.surrogate) == real.surrogate_entity), "left_semi")
-            .select("kind", "surrogate", F.lit(None).cast("string"))
+        drawn = written(with_surrogates(drawn, key).withColumn("mark", told_apart_by("surrogate")), "surrogates")
+        holder = drawn.groupBy("kind", "mark").agg(F.min_by("entity", F.struct("attempt", "entity")).alias("holder"), F.count(F.lit(1)).alias("n"))
+        taken = holder.filter("n > 1").select("kind", "mark", "holder").union(
+            holder.join(real, (holder.kind == real.kind) & (F.lower(holder.mark) == real.real), "left_semi")
+            .select("kind", "mark", F.lit(None).cast("string"))
         )
-        clashes = drawn.join(taken, ["kind", "surrogate"]).filter("holder is null or entity != holder").select("kind", "entity").distinct()
+        clashes = drawn.join(taken, ["kind", "mark"]).filter("holder is null or entity != holder").select("kind", "entity").distinct()
         clashes = written(clashes, "clashes")
         if clashes.isEmpty():
-            return drawn.drop("attempt")
+            return drawn.drop("attempt", "mark")
         drawn = drawn.join(clashes.withColumn("again", F.lit(1)), ["kind", "entity"], "left").withColumn(
             "attempt", F.col("attempt") + F.coalesce("again", F.lit(0))
         )
-    raise RuntimeError("surrogates still collide; the entities need longer ones")
+    raise RuntimeError("surrogates still collide; the numbers leave no room for others")
 
 
 def written_like(mention: Column, kind: Column, replacement: Column) -> Column:
@@ -196,14 +211,14 @@ def written_like(mention: Column, kind: Column, replacement: Column) -> Column:
     title = F.regexp_extract(mention, "^(" + "|".join(t.replace(".", r"\.") for t in ALL_TITLES) + ") ", 0)
     bare = F.substr(mention, F.length(title) + 1)
     cased = F.when((bare == F.upper(bare)) & (bare != F.lower(bare)), F.upper(replacement)).otherwise(replacement)
-    return F.when(kind.isin("card", "phone", "social"), digits).otherwise(F.concat(title, cased))
+    return F.when(kind.isin(*NUMBERS), digits).otherwise(F.concat(title, cased))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with surrogates, and ``replaced`` mentions of every row.
 
-    Found are e-mail and IP addresses, card, phone and social security numbers, names after
-    a title, and the same names and family names elsewhere in the text.  Takes ``doc_id`` and ``text``; other columns are left out.  Texts without
+    Found are e-mail and IP addresses, account, card, phone and social security numbers, names
+    after a title, and the same names and family names elsewhere in the text.  Takes ``doc_id`` and ``text``; other columns are left out.  Texts without
     personal data come back as they are; a null text stays null.  Equal texts get equal
     results, whatever their ids.
     """

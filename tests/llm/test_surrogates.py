@@ -63,5 +63,26 @@ def test_names_get_longer_until_all_differ(spark, monkeypatch):
     assert len({r.surrogate for r in got}) == len(got) == 300
 
 
+def test_people_never_share_a_family_name(spark):
+    words = ["".join(chr(97 + k // 26**i % 26) for i in range(3)) for k in range(6000)]
+    docs = spark.createDataFrame([(k, f"Mr. Peter X{w} and then Mr. X{w}.") for k, w in enumerate(words)], "doc_id bigint, text string")
+    got = [re.fullmatch(r"Mr\. \w+ (\w+) and then Mr\. (\w+)\.", r.text) for r in surrogates.replace_personal_data(docs, "key").collect()]
+    assert all(m[1] == m[2] for m in got) and len({m[1] for m in got}) == 6000
+
+
+def test_numbers_of_other_forms(spark):
+    found = {
+        "437-555-0689": r"4\d\d-\d{3}-\d{4}", "020 7946 0958": r"0\d\d \d{4} \d{4}", "437.555.0689": r"4\d\d\.\d{3}\.\d{4}",
+        "GB29 NWBK 6016 1331 9268 19": r"GB\d\d NWBK \d{4} \d{4} \d{4} \d\d", "DE89370400440532013000": r"DE\d{20}",
+        "2001:db8:85a3::8a2e:370:7334": r"2001:db8(:[0-9a-f]{4}){6}", "123-45-6789": r"1\d\d-\d\d-\d{4}",
+    }
+    clean = ["at 12:34:56 on 2024-03-05", "ISO 12345 and std::vector::end", "1 000 000 or 100 200 3000 apples", "version 10.20.30"]
+    docs = spark.createDataFrame(list(enumerate([*found, *clean])), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    for k, (text, form) in enumerate(found.items()):
+        assert re.fullmatch(form, got[k]) and got[k] != text, (text, got[k])
+    assert [got[len(found) + k] for k in range(len(clean))] == clean
+
+
 def test_empty_table(spark):
     assert surrogates.replace_personal_data(spark.createDataFrame([], "doc_id bigint, text string"), "key").count() == 0
