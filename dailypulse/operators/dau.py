@@ -144,6 +144,24 @@ def next_day_retention(valid: DataFrame) -> DataFrame:
     ).withColumn("rate", F.col("retained") / F.col("devices"))
 
 
+def retention_cohorts(valid: DataFrame) -> DataFrame:
+    """Per day on which devices were first seen (``cohort``) and number of days since: how many
+    of them are active on that day, and their share of the cohort.
+
+    A device's days are gathered in one aggregate, which holds a device once per task however
+    often it launches, and its cohort is the least of them.
+    """
+    days = valid.groupBy("mid").agg(F.collect_set(F.to_date("dt")).alias("days"))
+    active = days.select(F.array_min("days").alias("cohort"), F.explode("days").alias("day"))
+    counts = active.groupBy("cohort", F.datediff("day", "cohort").alias("day_number")).agg(F.count(F.lit(1)).alias("active_devices"))
+    # Every device is active on its first day, and few rows are left for each cohort.
+    size = F.max(F.when(F.col("day_number") == 0, F.col("active_devices"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_devices", size).select(
+        F.col("cohort").cast("string"), "day_number", "cohort_devices", "active_devices",
+        (F.col("active_devices") / F.col("cohort_devices")).alias("retention"),
+    )
+
+
 def dau_day_over_day(valid: DataFrame) -> DataFrame:
     """Per dt: devices, the previous calendar day's devices and the change."""
     daily = device_days(valid).groupBy("dt").agg(F.count(F.lit(1)).alias("devices"))

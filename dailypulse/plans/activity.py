@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailypulse.operators import approx, dau, records
+from dailypulse.operators import approx, dau, drift, history, records
 from dailypulse.sources.tables import read_table
 from dailypulse.workspace import new_dir
 
@@ -114,6 +114,7 @@ FROM fields GROUP BY ALL
 
 
 def _over_valid(select: str) -> str:
+    """``select`` over the valid launches; it may start with further named steps."""
     return "WITH valid AS (" + VALID_LAUNCHES_SQL + ") " + select
 
 
@@ -183,6 +184,29 @@ LEFT JOIN (SELECT dt, COUNT(DISTINCT mid) AS devices FROM valid GROUP BY dt) p
   ON CAST(p.dt AS DATE) = CAST(d.dt AS DATE) - 1
 """)
 
+RETENTION_COHORTS_SQL = _over_valid("""
+, days AS (SELECT DISTINCT mid, CAST(dt AS DATE) AS day FROM valid WHERE dt IS NOT NULL),
+firsts AS (SELECT mid, min(day) AS cohort FROM days GROUP BY mid),
+sizes AS (SELECT cohort, count(*) AS cohort_devices FROM firsts GROUP BY cohort)
+SELECT strftime(f.cohort, '%Y-%m-%d') AS cohort, d.day - f.cohort AS day_number, any_value(s.cohort_devices) AS cohort_devices,
+       count(*) AS active_devices, count(*) / any_value(s.cohort_devices) AS retention
+FROM days d JOIN firsts f ON f.mid = d.mid JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, d.day
+""")
+
+DEVICE_HISTORY_SQL = _over_valid("""
+, states AS (
+  SELECT mid, ts, {'uid': uid, 'ar': ar, 'ch': ch, 'vc': vc} AS state
+  FROM (SELECT *, row_number() OVER (PARTITION BY mid, ts ORDER BY partition, "offset") AS rn FROM valid)
+  WHERE rn = 1
+), compared AS (
+  SELECT *, lag(state) OVER (PARTITION BY mid ORDER BY ts) AS before FROM states
+)
+SELECT mid, ts AS valid_from, lead(ts) OVER (PARTITION BY mid ORDER BY ts) AS valid_to,
+       state.uid AS uid, state.ar AS ar, state.ch AS ch, state.vc AS vc
+FROM compared WHERE before IS NULL OR state IS DISTINCT FROM before
+""")
+
 LAUNCH_FREQUENCY_SQL = _over_valid("""
 SELECT dt, mid, COUNT(*) AS launches, MIN(ts) AS first_ts, MAX(ts) AS last_ts
 FROM valid GROUP BY dt, mid
@@ -355,6 +379,21 @@ def dau_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return dau.dau_day_over_day(launches(spark, base_dir, dedup=False))
 
 
+def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the devices first seen on a day, how many are active any number of days later."""
+    return dau.retention_cohorts(launches(spark, base_dir, dedup=False))
+
+
+def device_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's user, area, channel and version as periods, to join logs with what was true then."""
+    return history.device_periods(launches(spark, base_dir, dedup=False))
+
+
+def log_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and types that clients really send in each topic, and since when."""
+    return drift.schema_drift(topic_records(spark, base_dir))
+
+
 def user_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return dau.user_devices(launches(spark, base_dir))
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailypulse import DAU_GROUP, LAUNCH_TOPIC, storage
+from dailypulse.guarded_store import GuardedStore
 from dailypulse.operators import audits, dau, offsets, records
+from dailypulse.operators.joins import join_small
 from dailypulse.schemas import OFFSET_LEDGER
 from dailypulse.sources.tables import read_table, table_path
 from dailypulse.sources.topics import read_topic
-from dailypulse.workspace import new_dir
+from dailypulse.workspace import new_dir, staged
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the
@@ -110,6 +112,18 @@ WHERE NOT (topic = 'spark_start_logger' AND group_id = 'spark_dau_logger'
            AND partition IN (SELECT partition FROM ends))
 """
 
+DAU_TAKEOVER_SQL = _RESTORED + """
+, ends AS (
+  SELECT partition, min("offset") AS first_offset, max("offset") + 1 AS end_offset
+  FROM topic_records WHERE topic = 'spark_start_logger' GROUP BY partition
+), work AS (
+  SELECT partition, coalesce(until_offset, first_offset) AS start_offset,
+         greatest(end_offset, coalesce(until_offset, first_offset)) AS until_offset
+  FROM ends FULL JOIN restored USING (partition)
+)
+SELECT partition, start_offset, start_offset + (until_offset - start_offset) // 2 AS stale_until, until_offset FROM work
+"""
+
 
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "offset_ledger")
@@ -168,6 +182,47 @@ def offset_commit(spark: SparkSession, base_dir: str, topic: str = LAUNCH_TOPIC,
     return restored.select("topic", "group_id", "partition", "until_offset")
 
 
+def dau_takeover(spark: SparkSession, base_dir: str, topic: str = LAUNCH_TOPIC,
+                 group_id: str = DAU_GROUP) -> DataFrame:
+    """Replace a run of the daily-active job that is halfway through its records and still at work.
+
+    The new run reads everything up to the end of the topic.  What the old run then tries to
+    write and commit is refused.  Returns, per partition, where both runs started, how far the
+    old run got and where a third run would start.
+    """
+    store = GuardedStore(spark, new_dir(spark, "dau_takeover"))
+    store.load(ledger(spark, base_dir))
+    in_group = (F.col("topic") == topic) & (F.col("group_id") == group_id)
+    recs = records.of_topic(read_table(spark, base_dir, "topic_records"), topic)
+    ends = recs.groupBy("partition").agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
+    known = store.restored().filter(in_group).select("partition", F.col("until_offset").alias("restored"))
+    start = F.coalesce("restored", "first")
+    work = ends.join(known, "partition", "full_outer").select(
+        "partition", start.alias("start_offset"), F.greatest(start, "end").alias("end_offset")
+    )
+    half = F.shiftright(F.col("end_offset") - F.col("start_offset"), 1)
+    work = staged(work.withColumn("stale_until", F.col("start_offset") + half), "takeover-work")
+
+    def first_launches(until: str) -> DataFrame:
+        mine = join_small(recs, work, "partition").filter(F.col("offset").between(F.col("start_offset"), F.col(until) - 1))
+        return dau.as_daily_rows(dau.first_launches(records.valid_launches(mine, dedup=False)))
+
+    def ranges(until: str) -> DataFrame:
+        return work.select(
+            F.lit(topic).alias("topic"), F.lit(group_id).alias("group_id"), "partition",
+            F.col("start_offset").alias("from_offset"), F.col(until).alias("until_offset"),
+        )
+
+    old = store.take_over()
+    processed = staged(first_launches("stale_until"), "replaced-run")
+    new = store.take_over()
+    for run, rows, until in ((new, first_launches("end_offset"), "end_offset"), (old, processed, "stale_until")):
+        store.write(rows, run, 0)
+        store.commit(ranges(until), run, 0)
+    restored = store.restored().filter(in_group).select("partition", "until_offset")
+    return work.join(restored, "partition").select("partition", "start_offset", "stale_until", "until_offset")
+
+
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return offsets.consumer_lag(ledger(spark, base_dir), read_table(spark, base_dir, "topic_records"))
 

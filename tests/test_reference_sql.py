@@ -75,6 +75,10 @@ CASES = [
     (usage.launch_sessions, usage.LAUNCH_SESSIONS_SQL, ["mid", "started", "events", "last_event"]),
     (usage.release_errors, usage.RELEASE_ERRORS_SQL,
      ["dt", "vc", "devices", "error_logs", "error_devices", "error_free_share"]),
+    (activity.retention_cohorts, activity.RETENTION_COHORTS_SQL,
+     ["cohort", "day_number", "cohort_devices", "active_devices", "retention"]),
+    (activity.device_history, activity.DEVICE_HISTORY_SQL, ["mid", "valid_from", "valid_to", "uid", "ar", "ch", "vc"]),
+    (topics.dau_takeover, topics.DAU_TAKEOVER_SQL, ["partition", "start_offset", "stale_until", "until_offset"]),
     (movies.doc_search_where, movies.DOC_SEARCH_WHERE_SQL, ["pos", "_id", "name", "doubanScore"]),
 ]
 
