@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailypulse.functions import logs, time
+from dailypulse.operators.joins import join_small
 from dailypulse.operators.ranking import with_previous
+from dailypulse.workspace import staged
 
+ADDRESS = ["topic", "partition", "offset"]
 QUICK_REPEAT_SECONDS = 60
 # Lateness buckets of record time minus event time, in milliseconds.
 LATENESS_BUCKETS = (("under_1m", 60_000), ("under_1h", 3_600_000))
@@ -41,26 +44,27 @@ def raw_retries(app_logs: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(records: DataFrame) -> DataFrame:
-    """Payloads held by two or more distinct records of a topic, with the first address."""
-    distinct = records.dropDuplicates(["topic", "partition", "offset"]).filter(
-        F.col("value").isNotNull()
-    )
-    return (
-        distinct.groupBy("topic", "value")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(F.struct("partition", "offset")).alias("first"),
-        )
+    """Payloads held by two or more distinct records of a topic, with the first address.
+
+    Payloads are counted by their digests.  Only the first record of a repeated one is read again
+    for its text.
+    """
+    bodies = records.filter(F.col("value").isNotNull())
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    repeated = (
+        bodies.select(*ADDRESS, digest).dropDuplicates(ADDRESS).groupBy("topic", "digest")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset")).alias("first"))
         .filter(F.col("copies") >= 2)
-        .select("topic", "value", "copies",
-                F.col("first.partition").alias("first_partition"),
-                F.col("first.offset").alias("first_offset"))
+        .select("topic", "first.partition", "first.offset", "copies")
+    )
+    found = join_small(bodies.select(*ADDRESS, "value"), staged(repeated, "repeated-payloads"), ADDRESS)
+    return found.dropDuplicates(ADDRESS).select(
+        "topic", "value", "copies", F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset")
     )
 
 
 def lateness_profile(records: DataFrame) -> DataFrame:
     """Records per topic and lateness bucket (record time minus payload ts)."""
-    distinct = records.dropDuplicates(["topic", "partition", "offset"])
     doc = logs.parse_doc(F.col("value"))
     ts = F.when(logs.is_object(F.col("value"), doc), logs.millis_field(doc))
     lag = time.millis_of(F.col("record_time")) - F.col("ts")
@@ -69,7 +73,7 @@ def lateness_profile(records: DataFrame) -> DataFrame:
         bucket = bucket.when(lag < bound, name)
     bucket = bucket.when(lag <= ALLOWED_LATENESS_MS, "under_26h").otherwise("over_26h")
     return (
-        distinct.select("topic", "record_time", ts.alias("ts"))
+        records.select(*ADDRESS, "record_time", ts.alias("ts")).dropDuplicates(ADDRESS)
         .groupBy("topic", bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("records"))
     )

@@ -9,6 +9,7 @@ from dailypulse import LAUNCH_TOPIC
 from dailypulse.functions import logs, time
 
 _DOC = "__doc"
+_ADDRESS = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame, keys=("topic", "partition", "offset")) -> DataFrame:
@@ -99,24 +100,26 @@ def valid_launches(records: DataFrame, tz: str = "UTC", dedup: bool = True) -> D
 
 
 def log_fields(records: DataFrame) -> DataFrame:
-    """Every common field as text and ts in epoch ms, for JSON-object records of both topics."""
-    distinct = distinct_records(records).select("topic", "partition", "offset", "value")
+    """Every common field as text and ts in epoch ms, for JSON-object records of both topics.
+
+    Bodies are parsed where they are read; only typed fields are shuffled to remove copies.
+    """
     doc = F.col(_DOC)
-    parsed = distinct.withColumn(_DOC, logs.parse_doc(F.col("value"))).select(
-        "topic", "partition", "offset",
+    parsed = records.withColumn(_DOC, logs.parse_doc(F.col("value"))).select(
+        *_ADDRESS,
         logs.is_object(F.col("value"), doc).alias("__object"),
         *[logs.text_field(doc, f"$.common.{name}").alias(name) for name in logs.COMMON_FIELDS],
         logs.millis_field(doc).alias("ts"),
     )
-    return keep_where(parsed, F.col("__object"), drop=("__object",))
+    return keep_where(parsed, F.col("__object"), drop=("__object",)).dropDuplicates(_ADDRESS)
 
 
 def route_records(records: DataFrame) -> DataFrame:
     """Route of each distinct record, its expected topic and whether it sits elsewhere."""
-    routed = with_route(distinct_records(records).select("topic", "partition", "offset", "value"))
+    routed = with_route(records.select(*_ADDRESS, "value")).select(*_ADDRESS, "route").dropDuplicates(_ADDRESS)
     expected = logs.topic_for(F.col("route"))
     return routed.select(
-        "topic", "partition", "offset", "route",
+        *_ADDRESS, "route",
         expected.alias("expected_topic"),
         F.coalesce(expected != F.col("topic"), F.lit(False)).alias("misplaced"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailypulse.functions import logs
 from dailypulse.operators import approx, dau, drift, history, records
 from dailypulse.sources.tables import read_table
 from dailypulse.workspace import new_dir
@@ -232,6 +233,20 @@ SELECT partition, "offset", mid, ts, record_time, ts - epoch_ms(record_time) AS
 FROM valid WHERE ts > epoch_ms(record_time)
 """)
 
+LOG_TIME_PARTS_SQL = _over_valid('SELECT partition, "offset", ts, dt, hr FROM valid')
+
+LOG_FIELDS_SQL = """
+SELECT topic, partition, "offset",
+""" + "".join(f"""
+       CASE WHEN json_type(value, '$.common.{name}') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+            THEN json_extract_string(value, '$.common.{name}') END AS {name},""" for name in logs.COMMON_FIELDS) + """
+       CASE WHEN json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT')
+              OR json_type(value, '$.ts') = 'VARCHAR' AND regexp_matches(json_extract_string(value, '$.ts'), '^[0-9]+$')
+            THEN TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT) END AS ts
+FROM (SELECT *, """ + ROUTE_SQL_EXPR + """ AS route FROM (SELECT DISTINCT topic, partition, "offset", value FROM topic_records))
+WHERE route <> 'malformed'
+"""
+
 TOPIC_PAYLOAD_SQL = 'SELECT DISTINCT topic, partition, "offset", value FROM topic_records'
 
 DAU_PROJECT_SQL = _over_valid(

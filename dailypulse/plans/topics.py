@@ -11,6 +11,7 @@ from dailypulse import DAU_GROUP, LAUNCH_TOPIC, storage
 from dailypulse.guarded_store import GuardedStore
 from dailypulse.operators import audits, dau, offsets, records
 from dailypulse.operators.joins import join_small
+from dailypulse.plans.activity import LOG_FIELDS_SQL
 from dailypulse.schemas import OFFSET_LEDGER
 from dailypulse.sources.tables import read_table, table_path
 from dailypulse.sources.topics import read_topic
@@ -112,6 +113,19 @@ WHERE NOT (topic = 'spark_start_logger' AND group_id = 'spark_dau_logger'
            AND partition IN (SELECT partition FROM ends))
 """
 
+LATE_RECORDS_SQL = """
+SELECT topic, CASE WHEN lag IS NULL THEN 'no_ts' WHEN lag < 0 THEN 'early' WHEN lag < 60000 THEN 'under_1m'
+                   WHEN lag < 3600000 THEN 'under_1h' WHEN lag <= 93600000 THEN 'under_26h' ELSE 'over_26h' END AS bucket,
+       count(*) AS records
+FROM (
+  SELECT r.topic, epoch_ms(r.record_time) - f.ts AS lag
+  FROM (SELECT DISTINCT topic, partition, "offset", record_time FROM topic_records) r
+  LEFT JOIN (""" + LOG_FIELDS_SQL + """) f
+    ON f.topic = r.topic AND f.partition = r.partition AND f."offset" = r."offset"
+)
+GROUP BY ALL
+"""
+
 DAU_TAKEOVER_SQL = _RESTORED + """
 , ends AS (
   SELECT partition, min("offset") AS first_offset, max("offset") + 1 AS end_offset

@@ -75,6 +75,10 @@ CASES = [
     (usage.launch_sessions, usage.LAUNCH_SESSIONS_SQL, ["mid", "started", "events", "last_event"]),
     (usage.release_errors, usage.RELEASE_ERRORS_SQL,
      ["dt", "vc", "devices", "error_logs", "error_devices", "error_free_share"]),
+    (activity.log_time_parts, activity.LOG_TIME_PARTS_SQL, ["partition", "offset", "ts", "dt", "hr"]),
+    (activity.log_fields, activity.LOG_FIELDS_SQL,
+     ["topic", "partition", "offset", "mid", "uid", "ar", "ba", "ch", "md", "os", "vc", "is_new", "ts"]),
+    (topics.late_records, topics.LATE_RECORDS_SQL, ["topic", "bucket", "records"]),
     (activity.retention_cohorts, activity.RETENTION_COHORTS_SQL,
      ["cohort", "day_number", "cohort_devices", "active_devices", "retention"]),
     (activity.device_history, activity.DEVICE_HISTORY_SQL, ["mid", "valid_from", "valid_to", "uid", "ar", "ch", "vc"]),
