@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dailypulse import EVENT_TOPIC, LAUNCH_TOPIC
 from dailypulse.functions import logs, time
-from dailypulse.operators.records import keep_where
 
 ADDRESS = ["topic", "partition", "offset"]
 # A device's logs are joined within stretches of this length, so that a busy device is the work of many tasks.
@@ -62,20 +61,14 @@ def parsed_events(records: DataFrame) -> DataFrame:
     )
 
 
-def device_logs(records: DataFrame, *extra: Column) -> DataFrame:
-    """``route``, ``mid``, ``ts`` and ``extra`` columns of each distinct record of a JSON object with a valid
-    device and time.  ``extra`` may use the parsed body, ``doc``."""
-    doc = F.col("doc")
-    parsed = records.withColumn("doc", logs.parse_doc(F.col("value"))).select(
-        *ADDRESS, logs.route(F.col("value"), doc).alias("route"),
-        logs.text_field(doc, "$.common.mid").alias("mid"), logs.millis_field(doc).alias("ts"), *extra,
-    )
+def device_logs(parsed: DataFrame, *extra: str | Column) -> DataFrame:
+    """``route``, ``mid``, ``ts`` and ``extra`` columns of each distinct log with a valid device and time."""
     usable = (F.col("route") != "malformed") & F.col("mid").isNotNull() & F.col("ts").isNotNull()
-    return keep_where(parsed, usable).dropDuplicates(ADDRESS)
+    return parsed.filter(usable).select(*ADDRESS, "route", "mid", "ts", *extra).dropDuplicates(ADDRESS)
 
 
-def sessions(records: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """What each device does between one launch and its next.
+def sessions(parsed: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """What each device does between one launch and its next, from logs of the log store.
 
     A session starts at the ``ts`` of a launch and ends before the same device's next one.
     Returns ``mid``, ``started``, the number of ``events`` and the ``last_event``.  Events
@@ -87,7 +80,7 @@ def sessions(records: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     is_launch = (F.col("topic") == LAUNCH_TOPIC) & (F.col("route") == "launch")
     is_event = (F.col("topic") == EVENT_TOPIC) & (F.col("route") == "event")
     times = (
-        device_logs(records).filter(is_launch | is_event)
+        device_logs(parsed).filter(is_launch | is_event)
         .groupBy("mid", F.floor(F.col("ts") / bucket_ms).alias("bucket"), "ts")
         .agg(F.max(F.when(is_launch, F.col("ts"))).alias("launch"), F.count_if(is_event).alias("events"))
     )
@@ -102,11 +95,12 @@ def sessions(records: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     return carried.groupBy("mid", "started").agg(F.sum("events").alias("events"), F.max("last_event").alias("last_event"))
 
 
-def errors_by_release(records: DataFrame) -> DataFrame:
-    """Devices, error logs and the share of devices without errors, by UTC day and app version."""
-    doc = F.col("doc")
-    reports_error = F.coalesce(F.schema_of_variant(F.try_variant_get(doc, "$.err", "variant")).startswith("OBJECT"), F.lit(False))
-    found = device_logs(records, logs.text_field(doc, "$.common.vc").alias("vc"), reports_error.alias("is_error"))
+def errors_by_release(parsed: DataFrame) -> DataFrame:
+    """Devices, error logs and the share of devices without errors, by UTC day and app version.
+
+    Takes logs of the log store, whose bodies say which of them report an error."""
+    error = F.try_variant_get("doc", "$.err", "variant")
+    found = device_logs(parsed, "vc", F.coalesce(F.schema_of_variant(error).startswith("OBJECT"), F.lit(False)).alias("is_error"))
     # By device first, so that no day or version is the work of one task.
     devices = found.groupBy(time.day_of(F.col("ts")).alias("dt"), "vc", "mid").agg(F.count_if("is_error").alias("errors"))
     return (

@@ -36,18 +36,21 @@ def with_log_fields(
     value: str = "value",
     fields=logs.COMMON_FIELDS,
     tz: str | None = "UTC",
+    doc: str | None = None,
 ) -> DataFrame:
     """Add ``route``, the ``common`` fields as text, ``ts`` in epoch ms, ``reject``
-    and, when ``tz`` is given, the local ``dt`` and ``hr`` of ``ts``."""
-    doc = F.col(_DOC)
+    and, when ``tz`` is given, the local ``dt`` and ``hr`` of ``ts``.  The parsed body
+    stays as a column if ``doc`` names one."""
+    body = F.col(_DOC)
     out = df.withColumn(_DOC, logs.parse_doc(F.col(value))).withColumn(
-        "route", logs.route(F.col(value), doc)
+        "route", logs.route(F.col(value), body)
     )
     out = out.select(
         "*",
-        *[logs.text_field(doc, f"$.common.{name}").alias(name) for name in fields],
-        logs.millis_field(doc).alias("ts"),
-    ).drop(_DOC)
+        *[logs.text_field(body, f"$.common.{name}").alias(name) for name in fields],
+        logs.millis_field(body).alias("ts"),
+    )
+    out = out.withColumnRenamed(_DOC, doc) if doc else out.drop(_DOC)
     mid = F.col("mid") if "mid" in fields else F.lit(None)
     out = out.withColumn("reject", logs.launch_reject(F.col("route"), mid, F.col("ts")))
     if tz is not None:
@@ -99,24 +102,14 @@ def valid_launches(records: DataFrame, tz: str = "UTC", dedup: bool = True) -> D
     return valid.dropDuplicates(["partition", "offset"]) if dedup else valid
 
 
-def log_fields(records: DataFrame) -> DataFrame:
-    """Every common field as text and ts in epoch ms, for JSON-object records of both topics.
+def log_fields(parsed: DataFrame) -> DataFrame:
+    """Every common field as text and ts in epoch ms, for parsed records that are JSON objects."""
+    return parsed.filter(F.col("route") != "malformed").select(*_ADDRESS, *logs.COMMON_FIELDS, "ts").dropDuplicates(_ADDRESS)
 
-    Bodies are parsed where they are read; only typed fields are shuffled to remove copies.
-    """
-    doc = F.col(_DOC)
-    parsed = records.withColumn(_DOC, logs.parse_doc(F.col("value"))).select(
-        *_ADDRESS,
-        logs.is_object(F.col("value"), doc).alias("__object"),
-        *[logs.text_field(doc, f"$.common.{name}").alias(name) for name in logs.COMMON_FIELDS],
-        logs.millis_field(doc).alias("ts"),
-    )
-    return keep_where(parsed, F.col("__object"), drop=("__object",)).dropDuplicates(_ADDRESS)
 
-
-def route_records(records: DataFrame) -> DataFrame:
-    """Route of each distinct record, its expected topic and whether it sits elsewhere."""
-    routed = with_route(records.select(*_ADDRESS, "value")).select(*_ADDRESS, "route").dropDuplicates(_ADDRESS)
+def route_records(parsed: DataFrame) -> DataFrame:
+    """Route of each distinct parsed record, its expected topic and whether it sits elsewhere."""
+    routed = parsed.select(*_ADDRESS, "route").dropDuplicates(_ADDRESS)
     expected = logs.topic_for(F.col("route"))
     return routed.select(
         *_ADDRESS, "route",
@@ -125,15 +118,12 @@ def route_records(records: DataFrame) -> DataFrame:
     )
 
 
-def route_summary(records: DataFrame) -> DataFrame:
-    """Distinct records per topic and validation outcome.
+def route_summary(parsed: DataFrame) -> DataFrame:
+    """Distinct parsed records per topic and validation outcome.
 
-    Parsing and the outcome are computed before the copy-removing shuffle, so
-    the shuffle carries (topic, partition, offset, outcome) only.
+    The outcome is computed before the copy-removing shuffle, so the shuffle
+    carries (topic, partition, offset, outcome) only.
     """
-    parsed = with_log_fields(
-        records.select("topic", "partition", "offset", "value"), fields=("mid",), tz=None
-    )
     outcomes = parsed.select(
         "topic", "partition", "offset",
         logs.outcome(F.col("route"), F.col("mid"), F.col("ts")).alias("outcome"),

@@ -1,9 +1,9 @@
 """Daily-active-device reports over the launch topic.
 
-Each job takes a folder holding the activity tables and returns a lazy
-DataFrame.  The launch-topic filter and the column projection reach the Parquet
-scan; bodies are parsed once, JVM-side, and only small typed columns are
-shuffled.
+Each job takes a folder holding the activity tables and returns a DataFrame.
+The first job of a session parses both topics into a log store, and the reports
+read typed columns from there: their filters and column projections reach the
+Parquet scan, and only small columns are shuffled.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailypulse import log_store
 from dailypulse.functions import logs
 from dailypulse.operators import approx, dau, drift, history, records
 from dailypulse.sources.tables import read_table
 from dailypulse.workspace import new_dir
 
+# Log stores of this process, by session, folder and state of the topics.
+_STORES: dict[tuple, str] = {}
 
 # Reference SQL (DuckDB, tables as views under their names) for the valid
 # launches and the reports over them; tests compare the jobs with it.  A launch
@@ -258,9 +261,21 @@ def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")
 
 
+def parsed_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The logs of both topics from a log store, which the jobs of a session share while the topics' files stay the same."""
+    topics = topic_records(spark, base_dir)
+    state = topics.agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first()
+    key = (spark.sparkContext.applicationId, base_dir, *state)
+    if key not in _STORES or not log_store.loads(spark, _STORES[key]):
+        root = new_dir(spark, "log-store")
+        log_store.load(topics, root)
+        _STORES[key] = root
+    return log_store.read(spark, _STORES[key])
+
+
 def launches(spark: SparkSession, base_dir: str, tz: str = "UTC", dedup: bool = True) -> DataFrame:
     """Valid launches of the launch topic, one row per distinct record."""
-    return records.valid_launches(topic_records(spark, base_dir), tz=tz, dedup=dedup)
+    return log_store.launches(parsed_logs(spark, base_dir), tz=tz, dedup=dedup)
 
 
 def first_launches(spark: SparkSession, base_dir: str, order: str = "event") -> DataFrame:
@@ -298,7 +313,7 @@ def log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.log_fields(topic_records(spark, base_dir))
+    return records.log_fields(parsed_logs(spark, base_dir))
 
 
 def log_time_parts(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
@@ -311,11 +326,11 @@ def log_time_parts(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataF
 
 
 def log_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.route_records(topic_records(spark, base_dir))
+    return records.route_records(parsed_logs(spark, base_dir))
 
 
 def route_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.route_summary(topic_records(spark, base_dir))
+    return records.route_summary(parsed_logs(spark, base_dir))
 
 
 def topic_payload(spark: SparkSession, base_dir: str) -> DataFrame:

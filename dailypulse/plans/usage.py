@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dailypulse.operators import events
-from dailypulse.plans.activity import ROUTE_SQL_EXPR
-from dailypulse.sources.tables import read_table
+from dailypulse.plans.activity import ROUTE_SQL_EXPR, parsed_logs
 
 # Reference SQL (DuckDB, tables as views under their names).
 DEVICE_LOGS_SQL = """
@@ -52,9 +51,9 @@ FROM logs GROUP BY ALL
 
 def launch_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each device does between one launch and its next."""
-    return events.sessions(read_table(spark, base_dir, "topic_records"))
+    return events.sessions(parsed_logs(spark, base_dir))
 
 
 def release_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of devices free of errors by day and app version."""
-    return events.errors_by_release(read_table(spark, base_dir, "topic_records"))
+    return events.errors_by_release(parsed_logs(spark, base_dir))

@@ -77,7 +77,7 @@ def test_route_summary_counts_each_distinct_record_once(spark):
     rows = [(LAUNCH_TOPIC, 0, off, body, T0) for off, body, _ in LAUNCH_CASES]
     rows.append(rows[0])  # a copy
     rows.append((EVENT_TOPIC, 1, 0, '{"common":{"mid":"e"},"page":{},"ts":1}', T0))
-    got = {(r["topic"], r["outcome"]): r["records"] for r in records.route_summary(_records(spark, rows)).collect()}
+    got = {(r["topic"], r["outcome"]): r["records"] for r in records.route_summary(records.with_log_fields(_records(spark, rows))).collect()}
     assert got[(LAUNCH_TOPIC, "launch")] == 3
     assert got[(LAUNCH_TOPIC, "malformed")] == 4
     assert got[(LAUNCH_TOPIC, "event")] == 2
