@@ -46,7 +46,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, most: Column) -> DataFrame:
-    """``host`` and ``rank``, after the ranks of ``seeds`` have moved along ``links``.
+    """``host`` and ``rank``, after the ranks of ``seeds`` have moved along ``links``, which each round reads again.
 
     ``seeds`` has ``host`` and ``rank``, ``links`` has ``source``, ``target`` and the ``share`` of the
     source's rank that the target gets.  The unit is the rank of a full seed that nothing
@@ -98,16 +98,22 @@ def judge_pages(pages: DataFrame, rules: DataFrame, damping: float = 0.85, toler
         .groupBy("from", "to").agg(F.count(F.lit(1)).alias("n")),
         "host-links",
     )
-    by_host = judged.filter("host != ''").groupBy("host").agg(
-        F.avg(F.coalesce(F.col("verdict") == "allow", F.lit(False)).cast("int")).alias("allowed"),
-        F.avg(F.coalesce(F.col("verdict") == "block", F.lit(False)).cast("int")).alias("blocked"),
+    by_host = written(
+        judged.filter("host != ''").groupBy("host").agg(
+            F.avg(F.coalesce(F.col("verdict") == "allow", F.lit(False)).cast("int")).alias("allowed"),
+            F.avg(F.coalesce(F.col("verdict") == "block", F.lit(False)).cast("int")).alias("blocked"),
+        ),
+        "host-rules",
     )
-    onward = shares(links).withColumnsRenamed({"from": "source", "to": "target"})
+    onward = written(shares(links).withColumnsRenamed({"from": "source", "to": "target"}), "links-onward")
     trust = spread(by_host.filter("allowed > 0").select("host", F.col("allowed").alias("rank")), onward, damping, tolerance, F.sum("rank"))
     seeds = by_host.filter("blocked > 0").select("host", F.col("blocked").alias("rank"))
     # A walk ends at the first blocked page, so a host gets distrust from its links only for its other pages.
-    back = shares(links).join(seeds, F.col("from") == F.col("host"), "left").select(
-        F.col("to").alias("source"), F.col("from").alias("target"), (F.col("share") * (1 - F.coalesce("rank", F.lit(0.0)))).alias("share")
+    back = written(
+        onward.join(seeds, F.col("source") == F.col("host"), "left").select(
+            F.col("target").alias("source"), F.col("source").alias("target"), (F.col("share") * (1 - F.coalesce("rank", F.lit(0.0)))).alias("share")
+        ),
+        "links-back",
     )
     distrust = spread(seeds, back, damping, tolerance, F.max("rank"))
     scores = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full")
