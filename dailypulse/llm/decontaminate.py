@@ -7,13 +7,12 @@ up a document with an item, and the words around it are then compared place by p
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dailypulse.llm.bitmaps import bitmap_of, may_match
 from dailypulse.llm.staging import written
-from dailypulse.operators.joins import join_small
+from dailypulse.operators.joins import join_bounded, join_small
 
 # Places of the words that a seed hashes.  In any 13 places where 11 agree, at least one run
 # of the long mask agrees in full.  Items under 13 words have the short masks, of which at
@@ -23,7 +22,8 @@ SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 WINDOW = 13
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SEEDS_A_BLOCK = 200_000
+# Most seeds of a benchmark to broadcast, with their places.
+BROADCAST_SEEDS = 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -59,7 +59,7 @@ def agreement() -> Column:
     return F.when(both >= F.col("window"), F.array_max(sums))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: int = BROADCAST_SEEDS) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage.
 
     A passage is 13 words in a row, or the whole item if it has 5 to 12, of which at least
@@ -69,8 +69,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts share nothing, repeated rows give one pair, and rows without an id count as one
     document.
 
-    The benchmark's seeds are broadcast in blocks of bounded size, so that a larger benchmark
-    takes more passes and no more memory.
+    Documents are cut once, whatever the size of the benchmark.  Up to ``broadcast_seeds`` of
+    its seeds are broadcast.  Beyond that a bitmap of them is, and only seeds of documents that
+    pass it are shuffled to meet those of the benchmark.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
     is_short = F.size("words") < WINDOW
@@ -83,15 +84,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = {row[0] for row in items.select(is_short).distinct().collect()}
     masks = (SHORT_MASKS if True in kinds else ()) + (LONG_MASKS if kinds != {True} else ())
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    hits = None
-    blocks = math.ceil(1.2 * item_seeds.count() / SEEDS_A_BLOCK)
-    for block in range(max(1, blocks)):
-        part = item_seeds.filter(F.pmod(F.xxhash64("seed", "item_id", "item_place"), F.lit(max(1, blocks))) == block)
-        found = seeds(texts, "doc_id", masks).join(F.broadcast(part), "seed").select(
-            "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")
-        )
-        hits = found if hits is None else hits.union(found)
-    hits = written(hits.distinct(), "seed-hits")
+    cut, n_seeds = seeds(texts, "doc_id", masks), item_seeds.count()
+    if n_seeds > broadcast_seeds:
+        cut = may_match(cut, written(bitmap_of(item_seeds, "seed"), "seed-bitmap"), "seed")
+    found = join_bounded(cut, item_seeds, "seed", n_seeds, max_rows=broadcast_seeds)
+    hits = written(found.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "seed-hits")
 
     suspects = hits.select(F.col("doc_id").alias("suspect")).distinct()
     is_suspect = F.col("doc_id").eqNullSafe(F.col("suspect"))
