@@ -25,7 +25,7 @@ from dailypulse.workspace import new_dir
 
 HASH_BITS = 64
 # Different hashes that a bucket may hold, and texts that reach its owner for each of them at most.
-CAPACITY = 100_000
+CAPACITY = 20_000
 PARTS = 8
 # Most entries of an index to broadcast.
 BROADCAST_ENTRIES = 500_000
