@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dailypulse.schemas import APP_LOGS
+from dailypulse.sources.tables import stream_files
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -15,9 +16,4 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 def stream_landing(spark: SparkSession, folder: str, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """New landing files as a stream, in arrival order, with the fixed schema."""
-    reader = spark.readStream.schema(APP_LOGS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return stream_files(spark, APP_LOGS, folder, glob, max_files_per_trigger)

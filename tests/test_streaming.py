@@ -17,7 +17,7 @@ import pytest
 
 from dailypulse import DAU_GROUP, LAUNCH_TOPIC, EVENT_TOPIC, storage
 from dailypulse.operators import daily_table
-from dailypulse.plans import activity, collector
+from dailypulse.plans import activity, collector, streams
 from dailypulse.sources.tables import read_table
 from dailypulse.streaming import collector as collect_job
 from dailypulse.streaming import dau as dau_job
@@ -134,6 +134,15 @@ def test_collect_stream_matches_batch_routing_across_restart(spark, tmp_path):
     assert sorted(archived["value"]) == sorted(v for v in bodies if v is not None)
 
 
+def test_collect_stream_reads_a_table_of_several_files(spark, tmp_path):
+    for k in range(3):
+        _write(f"{tmp_path}/app_logs.parquet", k, [{"received_at": BASE, "value": _launch(f"m{k}", BASE)}], LANDING)
+    _write(f"{tmp_path}/movies.parquet", 0, [{"received_at": BASE, "value": "of another table"}], LANDING)
+    got = streams.collect_stream(spark, str(tmp_path)).collect()
+    assert sorted(r.value for r in got) == [_launch(f"m{k}", BASE) for k in range(3)]
+    assert {r.topic for r in got} == {LAUNCH_TOPIC}
+
+
 def test_dau_ledger_stream_adds_only_new_keys_past_restored_offsets(spark, sf, tmp_path):
     out = str(tmp_path / "out")
     ledger = read_table(spark, sf, "offset_ledger")
