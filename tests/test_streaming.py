@@ -102,6 +102,13 @@ def test_dau_stream_in_one_batch_matches_the_batch_job(spark, sf, tmp_path):
     assert batch.exceptAll(streamed).count() == 0
 
 
+def test_dau_stream_reads_a_table_of_several_files(spark, tmp_path):
+    for k in range(3):
+        _write(f"{tmp_path}/topic_records.parquet", k, [_rec(k, _launch(f"m{k}", BASE), BASE)], ENVELOPE)
+    _write(f"{tmp_path}/other_records.parquet", 0, [_rec(9, _launch("of another table", BASE), BASE)], ENVELOPE)
+    assert sorted(r.mid for r in streams.dau_stream(spark, str(tmp_path)).collect()) == ["m0", "m1", "m2"]
+
+
 def test_collect_stream_matches_batch_routing_across_restart(spark, tmp_path):
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
     t = BASE
