@@ -1,11 +1,14 @@
 """Deliver a recorded topic to a stream in slices of broker time, one micro-batch for each.
 
 File streams take files in order of modification time and a fixed number of them at once.
-So slices are written one after another, each as equally many files.
+So each slice is written as equally many files, and later slices get later times.
 """
 
 from __future__ import annotations
 
+import re
+from time import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,31 +37,49 @@ def deliver(records: DataFrame, hours: int) -> tuple[str, int]:
     if not sizes:
         records.limit(0).write.parquet(folder)
         return folder, 1
-    if sum(sizes.values()) <= ROWS_PER_FILE:
-        # One task finishes a slice's file before it opens the next.
-        rows.repartition(1).sortWithinPartitions("slice").write.partitionBy("slice").parquet(folder)
-        if in_order(spark.read.option("basePath", folder).parquet(folder)):
-            return folder, 1
+    files = min(-(-max(sizes.values()) // ROWS_PER_FILE), min(sizes.values()))
+    dealt = dealt_out(rows, files)
+    # All rows of a file are in one task.
+    dealt.repartition("slice", "file").write.partitionBy("slice", "file").parquet(folder)
+    put_in_order(spark, folder)
+    if not in_order(spark.read.option("basePath", folder).parquet(folder)):
         folder = new_dir(spark, "slices")
-    return folder, one_by_one(rows, sizes, folder)
+        one_by_one(dealt, sizes, files, folder)
+    return folder, files
 
 
-def in_order(slices: DataFrame) -> bool:
-    """Whether each slice's file is newer than those of earlier slices."""
-    times = slices.groupBy("slice").agg(F.max("_metadata.file_modification_time").alias("written")).orderBy("slice").collect()
-    return all(a["written"] < b["written"] for a, b in zip(times, times[1:]))
+def dealt_out(rows: DataFrame, files: int) -> DataFrame:
+    """Number the ``file`` of each row.  Rows are dealt out in turn in order of time, so every
+    slice fills all its files."""
+    if files == 1:
+        return rows.withColumn("file", F.lit(0))
+    # Numbered by place in time; copies of a record may take each other's place.
+    placed = with_position(rows, ["record_time", "partition", "offset"], "place", pos_type="bigint")
+    return placed.withColumn("file", (F.col("place") % files).cast("int")).drop("place")
 
 
-def one_by_one(rows: DataFrame, sizes: dict[int, int], folder: str) -> int:
-    """Write each slice by a job of its own and return how many files each one has.
+def put_in_order(spark: SparkSession, folder: str) -> None:
+    """Set the modification times of the slices' files a second apart, in order of the slices.
+    Some stores can't change times and leave them as they are."""
+    files = {path: int(re.search(r"/slice=(-?\d+)/", path)[1]) for path in spark.read.parquet(folder).inputFiles()}
+    place = {start: k for k, start in enumerate(sorted(set(files.values())))}
+    first = int(time()) - len(place)
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for name, start in files.items():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        path.getFileSystem(conf).setTimes(path, 1000 * (first + place[start]), -1)
 
-    Rows are dealt out in turn in order of time, so every slice fills all its files.
-    """
-    # Numbered by place in time; copies of a record may take each other's place.
-    placed = staged(with_position(rows, ["record_time", "partition", "offset"], "place", pos_type="bigint"), "placed-records", "slice")
-    files = min(-(-max(sizes.values()) // ROWS_PER_FILE), min(sizes.values()))
+
+def in_order(slices: DataFrame) -> bool:
+    """Whether each slice's files are newer than those of earlier slices."""
+    written = F.col("_metadata.file_modification_time")
+    times = slices.groupBy("slice").agg(F.min(written).alias("first"), F.max(written).alias("last")).orderBy("slice").collect()
+    return all(a["last"] < b["first"] for a, b in zip(times, times[1:]))
+
+
+def one_by_one(dealt: DataFrame, sizes: dict[int, int], files: int, folder: str) -> None:
+    """Write each slice by a job of its own, for stores that keep the time of writing."""
+    placed = staged(dealt, "placed-records", "slice")
     for start in sorted(sizes):
         part = placed.filter(F.col("slice") == start).drop("slice")
-        dealt = part.coalesce(1) if files == 1 else part.repartitionById(files, (F.col("place") % files).cast("int"))
-        dealt.drop("place").write.mode("append").parquet(folder)
-    return files
+        part.repartitionById(files, F.col("file")).drop("file").write.mode("append").parquet(folder)
