@@ -16,7 +16,8 @@ from dailypulse.operators.ranking import with_position
 from dailypulse.workspace import new_dir, staged
 
 HOUR_SECONDS = 3600
-ROWS_PER_FILE = 2_000_000
+# A file is read by one task, so a large slice is spread over several.
+ROWS_PER_FILE = 40_000
 
 
 def slice_start(record_time: Column, hours: int) -> Column:
