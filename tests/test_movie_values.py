@@ -8,6 +8,7 @@ import struct
 import pytest
 import regex
 
+from dailypulse.operators import search
 from dailypulse.plans import movies
 
 TOKEN = regex.compile(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{N}])+")
@@ -52,6 +53,15 @@ def test_batch_search_and_totals(spark, tables):
     assert {tuple(row) for row in movies.search_hit_totals(spark, tables).collect()} == totals
 
 
+def test_hits_are_counted_without_a_row_for_each(spark, monkeypatch):
+    """300 documents that all answer 300 requests give one row for each request and block."""
+    monkeypatch.setattr(search, "BLOCK_DOCS", 100)
+    docs = spark.range(300).selectExpr("cast(id as string) _id", "'jade' name", "cast(id as float) doubanScore", "array(named_struct('id', '1', 'name', 'a')) actorList")
+    requests = spark.range(300).selectExpr("id request_id", "'Jade' match_text", "cast(null as string) term", "290 from_pos", "20 page_size")
+    found = search.hits_by_block(search.in_blocks(docs), requests)[0].collect()
+    assert len(found) == 900 and {r.hits for r in found} == {100}
+
+
 def test_highlight(spark, tables):
     query = movies.EXAMPLE_HIGHLIGHT_QUERY
     want = {(doc._id, doc.name, highlighted(doc.name, query)) for doc in movies.movies(spark, tables).collect() if words(doc.name) & words(query)}
