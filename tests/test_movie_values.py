@@ -53,6 +53,13 @@ def test_batch_search_and_totals(spark, tables):
     assert {tuple(row) for row in movies.search_hit_totals(spark, tables).collect()} == totals
 
 
+def test_batch_search_over_many_blocks(spark, tables, monkeypatch):
+    """Pages that reach over blocks of documents, and requests in several parts."""
+    monkeypatch.setattr(search, "BLOCK_DOCS", 7)
+    monkeypatch.setattr(search, "BLOCK_REQUESTS", 5)
+    test_batch_search_and_totals(spark, tables)
+
+
 def test_hits_are_counted_without_a_row_for_each(spark, monkeypatch):
     """300 documents that all answer 300 requests give one row for each request and block."""
     monkeypatch.setattr(search, "BLOCK_DOCS", 100)
@@ -60,6 +67,7 @@ def test_hits_are_counted_without_a_row_for_each(spark, monkeypatch):
     requests = spark.range(300).selectExpr("id request_id", "'Jade' match_text", "cast(null as string) term", "290 from_pos", "20 page_size")
     found = search.hits_by_block(search.in_blocks(docs), requests)[0].collect()
     assert len(found) == 900 and {r.hits for r in found} == {100}
+    assert {tuple(r)[1:3] for r in search.search_batch(docs, requests).collect()} == {(k, str(k)) for k in range(290, 300)}
 
 
 def test_highlight(spark, tables):
