@@ -109,6 +109,14 @@ def test_dau_stream_reads_a_table_of_several_files(spark, tmp_path):
     assert sorted(r.mid for r in streams.dau_stream(spark, str(tmp_path)).collect()) == ["m0", "m1", "m2"]
 
 
+def test_dau_stream_skips_unreadable_bodies_in_any_file(spark, tmp_path):
+    """The bodies are made up for the test."""
+    _write(f"{tmp_path}/topic_records.parquet", 0, [_rec(0, "{not json", BASE), _rec(1, _launch("a", BASE), BASE)], ENVELOPE)
+    _write(f"{tmp_path}/topic_records.parquet", 1, [_rec(2, _launch("a", BASE), BASE), _rec(3, _launch("b", BASE), BASE)], ENVELOPE)
+    found = streams.dau_stream(spark, str(tmp_path)).collect()
+    assert sorted((r.day, r.mid) for r in found) == [("2024-03-05", "a"), ("2024-03-05", "b")]
+
+
 def test_collect_stream_matches_batch_routing_across_restart(spark, tmp_path):
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
     t = BASE
