@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dailypulse import EVENT_TOPIC
 from dailypulse.operators import events as event_logs
-from dailypulse.plans import streams
+from dailypulse.plans import activity, streams
 from dailypulse.schemas import TOPIC_RECORDS
 from dailypulse.sources.tables import read_table
 from dailypulse.streaming import events
@@ -95,6 +95,6 @@ def test_copies_in_later_batches_and_a_restart_change_nothing(spark, tmp_path):
 
 
 def test_sessions_are_the_same_in_stretches_of_any_length(spark, sf):
-    records = read_table(spark, sf, "topic_records")
-    found = [Counter(map(tuple, event_logs.sessions(records, ms).collect())) for ms in (1_000, 10**12)]
+    logs = activity.parsed_logs(spark, sf)
+    found = [Counter(map(tuple, event_logs.sessions(logs, ms).collect())) for ms in (1_000, 10**12)]
     assert found[0] == found[1] and sum(r[2] for r in found[0]) > 0
