@@ -39,7 +39,7 @@ def start(
     """Start the collector over landing files under ``source``; state lives in ``out``."""
     bodies = stream_landing(spark, source, glob, max_files_per_trigger)
     writer = (
-        bodies.writeStream.queryName("collect_stream")
+        bodies.writeStream.queryName(f"collect_stream {out}")
         .foreachBatch(_sink(out))
         .option("checkpointLocation", f"{out}/checkpoint")
     )

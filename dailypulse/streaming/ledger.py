@@ -92,7 +92,7 @@ def start(
     raw = stream_topic(spark, source, glob, max_files_per_trigger)
     stream = resumed(raw, ledger, group_id)
     writer = (
-        stream.writeStream.queryName(f"dau_ledger_stream_{run_id}")
+        stream.writeStream.queryName(f"dau_ledger_stream_{run_id} {out}")
         .foreachBatch(_sink(spark, writes, table_root, f"{out}/commits", run_id, group_id))
         .option("checkpointLocation", f"{out}/checkpoint")
     )

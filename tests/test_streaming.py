@@ -117,6 +117,15 @@ def test_dau_stream_skips_unreadable_bodies_in_any_file(spark, tmp_path):
     assert sorted((r.day, r.mid) for r in found) == [("2024-03-05", "a"), ("2024-03-05", "b")]
 
 
+def test_dau_stream_runs_beside_another_run_of_the_job(spark, tmp_path):
+    _write(f"{tmp_path}/topic_records.parquet", 0, [_rec(0, _launch("a", BASE), BASE)], ENVELOPE)
+    live = dau_job.start(spark, f"{tmp_path}/topic_records.parquet", f"{tmp_path}/live", available_now=False)
+    try:
+        assert [r.mid for r in streams.dau_stream(spark, str(tmp_path)).collect()] == ["a"]
+    finally:
+        live.stop()
+
+
 def test_collect_stream_matches_batch_routing_across_restart(spark, tmp_path):
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
     t = BASE
