@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailypulse import log_store
+from dailypulse import LAUNCH_TOPIC, log_store
 from dailypulse.functions import logs
 from dailypulse.operators import approx, dau, drift, history, records
 from dailypulse.sources.tables import read_table
 from dailypulse.workspace import new_dir
 
-# Log stores of this process, by session, folder and state of the topics.
-_STORES: dict[tuple, str] = {}
+# Log stores of this process, by session, folder and state of the topics, with the topics they
+# hold; None stands for all.
+_STORES: dict[tuple, tuple[str, frozenset[str | None]]] = {}
 
 # Reference SQL (DuckDB, tables as views under their names) for the valid
 # launches and the reports over them; tests compare the jobs with it.  A launch
@@ -261,21 +262,26 @@ def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")
 
 
-def parsed_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The logs of both topics from a log store, which the jobs of a session share while the topics' files stay the same."""
+def parsed_logs(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """The logs of both topics from a log store, which the jobs of a session share while the topics' files stay the same.
+
+    A job that names the one ``topic`` it needs doesn't wait until the other one is parsed.
+    """
     topics = topic_records(spark, base_dir)
     state = topics.agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first()
     key = (spark.sparkContext.applicationId, base_dir, *state)
-    if key not in _STORES or not log_store.loads(spark, _STORES[key]):
-        root = new_dir(spark, "log-store")
-        log_store.load(topics, root)
-        _STORES[key] = root
-    return log_store.read(spark, _STORES[key])
+    root, loaded = _STORES.get(key, ("", frozenset()))
+    if not root or not log_store.loads(spark, root):
+        root, loaded = new_dir(spark, "log-store"), frozenset()
+    if not loaded & {topic, None}:
+        log_store.load(records.of_topic(topics, topic) if topic else topics, root)
+        _STORES[key] = root, loaded | {topic}
+    return log_store.read(spark, root)
 
 
 def launches(spark: SparkSession, base_dir: str, tz: str = "UTC", dedup: bool = True) -> DataFrame:
     """Valid launches of the launch topic, one row per distinct record."""
-    return log_store.launches(parsed_logs(spark, base_dir), tz=tz, dedup=dedup)
+    return log_store.launches(parsed_logs(spark, base_dir, LAUNCH_TOPIC), tz=tz, dedup=dedup)
 
 
 def first_launches(spark: SparkSession, base_dir: str, order: str = "event") -> DataFrame:

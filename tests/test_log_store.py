@@ -56,3 +56,14 @@ def test_reports_parse_no_bodies(spark, sf):
     for report in (activity.dau_count, activity.rolling_active_devices, activity.log_route, activity.user_devices):
         plan = report(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
         assert "parse" not in plan.lower() and "variant" not in plan.lower()
+
+
+def test_reports_over_launches_parse_only_the_launch_topic(spark, tmp_path):
+    rows = [(LAUNCH_TOPIC, 0, LAUNCH % "a"), (EVENT_TOPIC, 0, '{"common":{"mid":"c"},"page":{}}')]
+    some_records(spark, rows).write.parquet(f"{tmp_path}/topic_records.parquet")
+    assert [r.devices for r in activity.dau_by_area(spark, str(tmp_path)).collect()] == [1]
+    stored = activity.parsed_logs(spark, str(tmp_path), LAUNCH_TOPIC)
+    assert [r.topic for r in stored.collect()] == [LAUNCH_TOPIC]
+    # A report over both topics adds the other one, and keeps what is there.
+    assert sorted(r.topic for r in activity.parsed_logs(spark, str(tmp_path)).collect()) == [EVENT_TOPIC, LAUNCH_TOPIC]
+    assert [r.devices for r in activity.dau_by_area(spark, str(tmp_path)).collect()] == [1]
