@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from dailypulse.llm import bpe, token_counts, token_files
+from dailypulse.llm import bpe, token_counts, token_files, tokenizing
 from dailypulse.llm.tokenizing import library_encoder, read_tokenizer, tokenizer_path
 
 PATH = tokenizer_path("byte_bpe_50k.json")
@@ -41,6 +41,26 @@ def test_encoders_equal_the_library(texts, expected):
     assert list(library_encoder(content).encode(whole)) == expected
 
 
+def test_any_mix_of_letters_marks_and_spaces_is_encoded_as_the_library_does(monkeypatch):
+    monkeypatch.setattr(tokenizing, "GROUP_CHARS", 60)  # long texts are encoded in parts
+    chance = random.Random(5)
+    signs = [*"abstTZéßʯ×÷ªжあ''.,-_&12\n\n\t—”", "'s", "'ll", " ", " ", " "]
+    mixed = ["".join(chance.choices(signs, k=chance.randrange(90))) for _ in range(2000)]
+    library = Tokenizer.from_file(PATH)
+    for encoder in (library_encoder.__wrapped__(read_tokenizer(PATH)), bpe.codec.__wrapped__(read_tokenizer(PATH))[1]):
+        for text, ids in zip(mixed, encoder.encode(mixed), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_word_is_encoded_once_whatever_marks_stand_around_it():
+    encoder, asked = library_encoder.__wrapped__(read_tokenizer(PATH)), []
+    encode_chunks = encoder.encode_chunks
+    encoder.encode_chunks = lambda chunks: asked.extend(chunks) or encode_chunks(chunks)
+    for text in ["A lantern, a lantern. One\nlantern!", "My lantern; lantern\nOne"]:
+        list(encoder.encode([text]))
+    assert sorted(c for c in asked if "lantern" in c) == [" lantern", "lantern"]
+
+
 def test_round_trip(docs, texts, expected):
     rows = {r.doc_id: r for r in bpe.encode(docs, PATH, decode=True).collect()}
     assert [bytes(rows[i].ids) for i in range(len(texts))] == expected
