@@ -9,6 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from dailypulse.llm import simhash
+from dailypulse.llm.components import connected_components
 
 
 def brute_fingerprint(text: str) -> int:
@@ -88,3 +89,15 @@ def test_empty_table_and_rows_without_id(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = simhash.near_duplicates(spark.createDataFrame([(None, "a b"), (None, "a b"), (4, "a b"), (None, "zz y x")], schema))
     assert sorted(rows.select("component_id").collect(), key=str) == [(4,), (4,), (4,), (None,)]
+
+
+@pytest.mark.parametrize("broadcast_links", [0, 40, 100_000])
+def test_components_of_chains_stars_and_rings(spark, broadcast_links):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(200, i) for i in range(180, 230)]
+    ring = [(300 + i, 300 + (i + 1) % 9) for i in range(9)]
+    links = spark.createDataFrame(chain + star + ring + ring + [(7, 7)], "a bigint, b bigint")
+    found = {r.node: r.component for r in connected_components(links, broadcast_links).collect()}
+    expected = {i: 100 for i in range(101, 141)} | {i: 180 for i in range(181, 230)} | {i: 300 for i in range(301, 309)}
+    assert found == expected
+    assert connected_components(links.filter("a = b"), broadcast_links).count() == 0
