event_stream: find repeated records by address instead of shuffling each batch for every table

Symptom: event_stream parsed part of each batch twice and shuffled all parsed records again for each table that it wrote.
Evidence: On 1,000,000 topic records it read 1,974,674 rows and shuffled 242 MB in the same deduplication of every write; the search for copies stopped early and left the cache half filled, so two of eight parts were parsed again.
Fix: The first job on a batch now fills the cache. Repeated addresses are found once, in a small table, and each write leaves those rows out with a join instead of a shuffle.
Effect: at 1 GB of input CPU 929 -> 696 s, shuffle 2.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.69 -> 12.02 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 4008 -> 2553 s, shuffle 13.79 -> 0.34 GB, spill 8.45 -> 0.00 GB, read 94.64 -> 77.86 GB, longest task 94 -> 79 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 1056 -> 672 s, shuffle 2.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.63 -> 12.02 GB, longest task 55 -> 50 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -3,7 +3,8 @@
 Each micro-batch writes its rows to one folder of every table, with overwrite, so that a
 batch that runs again after a failure replaces its first attempt.  A record can come again in
 a later batch.  As offsets rise within a partition, only records at or below the highest
-offset read so far can be such copies, and these alone are looked up in the tables.
+offset read so far can be such copies, and these alone are looked up in the tables.  Copies are
+few, so they are found by their addresses, and the parsed records themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ FACTS = (
 )
 REJECTS = "partition INT, offset BIGINT, reject STRING, value STRING"
 ENDS = "partition INT, last BIGINT"
+COPIES = "partition INT, offset BIGINT, keep BIGINT"
+ADDRESS = ["partition", "offset"]
 FILES_PER_BATCH = 256
 
 
@@ -39,32 +42,40 @@ def read_facts(spark: SparkSession, out: str, before: int | None = None) -> Data
     return pages.union(actions).union(errors)
 
 
-def without_copies(records: DataFrame, out: str, number: int) -> DataFrame:
-    """Records of batch ``number`` that no earlier batch has written, each once."""
-    spark, address = records.sparkSession, ["partition", "offset"]
-    records = records.dropDuplicates(address)
+def find_copies(records: DataFrame, out: str, number: int) -> DataFrame:
+    """Addresses of batch ``number`` that it holds more than once, with the ``row`` to ``keep``, and
+    those that an earlier batch has written, with no row to keep (-1)."""
+    spark = records.sparkSession
+    rows = records.groupBy(ADDRESS).agg(F.min("row").alias("keep"), F.count(F.lit(1)).alias("rows"))
+    twice = rows.filter(F.col("rows") > 1).drop("rows")
     # One row for each partition of the topic.
     last = read_table(spark, out, "ends", number).groupBy("partition").agg(F.max("last").alias("last"))
-    placed = records.join(F.broadcast(last), "partition", "left")
-    is_new = F.col("last").isNull() | (F.col("offset") > F.col("last"))
-    again = placed.filter(~is_new).drop("last")
+    again = records.join(F.broadcast(last), "partition").filter(F.col("offset") <= F.col("last")).select(ADDRESS)
     if again.isEmpty():
-        return records
-    stored = read_facts(spark, out, number).select(address).union(read_table(spark, out, "rejects", number).select(address))
-    return placed.filter(is_new).drop("last").union(again.join(stored, address, "left_anti").select(records.columns))
+        return twice
+    stored = read_facts(spark, out, number).select(ADDRESS).union(read_table(spark, out, "rejects", number).select(ADDRESS))
+    written = again.join(stored, ADDRESS, "left_semi").withColumn("keep", F.lit(-1))
+    return twice.union(written).groupBy(ADDRESS).agg(F.min("keep").alias("keep"))
 
 
 def sink(out: str):
     def write(batch: DataFrame, number: int) -> None:
-        batch = batch.persist()
-        records = without_copies(batch, out, number)
+        def save(table: str, rows: DataFrame) -> None:
+            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={number}")
+
+        batch = batch.withColumn("row", F.monotonically_increasing_id()).persist()
+        # The ends come first, as they need every record.  A search that stops early would leave the cache
+        # half filled, and the next job would parse some records again.
+        save("ends", batch.groupBy("partition").agg(F.max("offset").alias("last")))
+        save("copies", find_copies(batch, out, number))
+        copies = batch.sparkSession.read.schema(COPIES).parquet(f"{out}/copies/batch={number}")
+        same = F.expr("read.partition <=> copies.partition and read.offset <=> copies.offset")
+        records = batch.alias("read").join(copies.alias("copies"), same, "left").filter("keep is null or row = keep").select("read.*")
         facts = records.select("partition", "offset", "mid", "uid", "vc", F.inline("facts"))
         columns = [field.split()[0] for field in FACTS.split(", ")]
-        tables = {table: facts.filter(F.col("fact") == kind).select(columns) for table, kind in TABLES.items()}
-        tables["rejects"] = records.filter(F.col("reject").isNotNull()).select("partition", "offset", "reject", "value")
-        tables["ends"] = batch.groupBy("partition").agg(F.max("offset").alias("last"))
-        for table, rows in tables.items():
-            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={number}")
+        for table, kind in TABLES.items():
+            save(table, facts.filter(F.col("fact") == kind).select(columns))
+        save("rejects", records.filter(F.col("reject").isNotNull()).select("partition", "offset", "reject", "value"))
         batch.unpersist()
 
     return write

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dailypulse import EVENT_TOPIC
@@ -94,6 +95,25 @@ def test_copies_in_later_batches_and_a_restart_change_nothing(spark, tmp_path):
     assert {r.fact for r in events.read_table(spark, out, "errors").collect()} == {"error"}
 
 
+def test_repeated_records_count_once_without_a_shuffle_of_the_records(spark, tmp_path, monkeypatch):
+    source, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    rows = [(EVENT_TOPIC, k % 2, k, BODIES[k % len(BODIES)], None) for k in range(20)] + [(EVENT_TOPIC, 0, None, BODIES[0], None)]
+    spark.createDataFrame(rows * 3, TOPIC_RECORDS).repartition(3).write.parquet(source)
+    plans, save = {}, DataFrameWriter.parquet
+
+    def save_and_note(writer, path, *args, **options):
+        plans[path.split("/")[-2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return save(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", save_and_note)
+    events.start(spark, source, out).awaitTermination()
+
+    wanted, rejected = expected(spark.createDataFrame(rows, TOPIC_RECORDS).collect())
+    assert Counter(map(tuple, events.read_facts(spark, out).collect())) == wanted
+    assert Counter((r.partition, r.offset) for r in events.read_table(spark, out, "rejects").collect()) == rejected
+    assert not [table for table in ("pages", "actions", "errors", "rejects") if "hashpartitioning" in plans[table]]
+
+
 def test_sessions_are_the_same_in_stretches_of_any_length(spark, sf):
     logs = activity.parsed_logs(spark, sf)
     found = [Counter(map(tuple, event_logs.sessions(logs, ms).collect())) for ms in (1_000, 10**12)]
