log_schema_drift: collect the different shapes by hashing, not by sorting all records

Symptom: log_schema_drift spilled to disk on large topics, in the step that lists the different shapes of bodies.
Evidence: An aggregate of arrays is planned as a sort, so each task held the full shape of every record it read: 294 MB in the largest task for 1,000,000 records. On a fivefold copy, Spark's event log shows 62 MB spilled to disk (3,020 MB in memory).
Fix: The shapes are now a plain distinct, which Spark does by hashing, so that a task holds each different shape once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1149 -> 1024 s, shuffle 0.17 -> 0.17 GB, spill 0.21 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 77 -> 71 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 5134 -> 5018 s, shuffle 1.00 -> 1.00 GB, spill 1.36 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 120 -> 133 s, peak JVM execution memory of a task 2382 -> 671 MB; with hot keys, at 1 GB of input CPU 1065 -> 896 s, shuffle 0.17 -> 0.17 GB, spill 0.21 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 70 -> 63 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -75,7 +75,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
         shaped.select(*ADDRESS, "record_time", "digest").dropDuplicates(ADDRESS).groupBy("topic", "digest")
         .agg(F.count(F.lit(1)).alias("records"), F.min("record_time").alias("first_seen"), F.max("record_time").alias("last_seen"))
     )
-    shapes = shaped.groupBy("digest").agg(F.any_value("shape").alias("shape"))
+    # Found by hashing, a task holds each shape once.  An aggregate of shapes would sort those of all its records.
+    shapes = shaped.select("digest", "shape").distinct()
     spread = counted.join(shapes, "digest").select("topic", F.inline("shape"), "records", "first_seen", "last_seen")
     return spread.groupBy("topic", "path", "type").agg(
         F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")

@@ -48,3 +48,10 @@ def test_every_record_has_one_outermost_type(spark, data_root, folder):
 
 def test_no_records(spark):
     assert schema_drift(spark.createDataFrame([], TOPIC_RECORDS)).count() == 0
+
+
+def test_shapes_of_records_are_not_sorted(spark):
+    rows = [("t", 0, i, '{"a": [1, {"b": 2}]}', datetime(2024, 3, 4)) for i in range(4)]
+    plan = schema_drift(spark.createDataFrame(rows, TOPIC_RECORDS))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[digest" in plan
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "shape" in line]
